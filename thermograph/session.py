@@ -30,6 +30,7 @@ def build_session(app_name: str = "thermograph", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -64,3 +65,22 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library created earlier in the same run (staging copies only)."""
+    fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -181,16 +181,18 @@ def measurement_count(classified: DataFrame) -> Column:
     ).otherwise(F.lit(0))
 
 
-def measurement_rows(classified: DataFrame) -> DataFrame:
+def measurement_rows(classified: DataFrame, with_position: bool = False) -> DataFrame:
     """Measurement rows of good responses: fetch_id, id, date, tlmax, tlmin, tl_mittel.
 
     One row per position whose mean temperature is present; each value comes
-    from the same position of its own array.
+    from the same position of its own array. ``with_position`` adds pos, the
+    0-based array position, which keys a row within its response.
     """
     good = good_responses(classified)
     zipped = F.transform(
         "timestamps",
         lambda t, i: F.struct(
+            i.alias("pos"),
             date_prefix(t).alias("date"),
             *[F.get(F.col(f"{code}_data"), i).alias(code) for code in REQUIRED_CODES],
         ),
@@ -198,5 +200,5 @@ def measurement_rows(classified: DataFrame) -> DataFrame:
     return (
         good.select("fetch_id", "id", F.inline(zipped))
         .filter(F.col("tl_mittel").isNotNull())
-        .select("fetch_id", "id", "date", *REQUIRED_CODES)
+        .select("fetch_id", *(["pos"] if with_position else []), "id", "date", *REQUIRED_CODES)
     )

@@ -23,11 +23,16 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_landed(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one landed table as a stream of new files, with its explicit schema."""
-    reader = spark.readStream.schema(schemas.LANDED[name])
+    """Read one landed table as a stream of new files, with its explicit schema.
+
+    The stream watches ``data_dir`` for files named like the table, so a
+    table landed as one file or as many files arriving over time reads the
+    same way.
+    """
+    reader = spark.readStream.schema(schemas.LANDED[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(data_dir)
 
 
 def catalog_pages(spark: SparkSession, data_dir: str) -> DataFrame:
