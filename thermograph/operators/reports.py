@@ -41,6 +41,16 @@ def station_trend_join(stations: DataFrame, summary: DataFrame, yearly: DataFram
     )
 
 
+def station_year_view(stations: DataFrame, yearly_with_summary: DataFrame) -> DataFrame:
+    """The station view from stations and yearly rows that already carry their station's summary.
+
+    Same rows as ``station_trend_join``, with one join instead of two.
+    """
+    s = stations.select("id", "name", "latitude", "longitude")
+    ys = yearly_with_summary.withColumnRenamed("id", "_yid")
+    return s.join(ys, s["id"].cast("long") == ys["_yid"].cast("long")).select(*VIEW_COLUMNS)
+
+
 def station_slice(view: DataFrame, station_id: int = FALLBACK_STATION_ID) -> DataFrame:
     """All view rows of one station."""
     return view.filter(F.col("id") == F.lit(station_id))

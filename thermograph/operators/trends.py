@@ -117,12 +117,42 @@ def rolling_mean(yearly: DataFrame, rows: int = ROLLING_ROWS) -> DataFrame:
     return yearly.withColumn("rolling_avg_temp_10y", round_half_away(F.avg("tl_mittel").over(frame)))
 
 
+def yearly_with_summary(measurements: DataFrame, id_col: str = "id", rows: int = ROLLING_ROWS) -> DataFrame:
+    """Yearly statistics with the station summary on every row, from one aggregation.
+
+    Columns: id, year, tl_mittel, rolling_avg_temp_10y, pre1970_temp,
+    post2000_temp, delta_temp. The rolling mean is a ten-row frame and the
+    period means are whole-station windows over the same yearly partial sums,
+    so both share one shuffle by station on data that is already one row per
+    station and year; the measurements are scanned and aggregated once.
+    """
+    partials = yearly_partials(measurements, id_col)
+    station = Window.partitionBy("id")
+    frame = Window.partitionBy("id").orderBy("year").rowsBetween(-(rows - 1), Window.currentRow)
+    yearly_mean_col = F.col("sum_all") / F.col("n_all")
+
+    def period_mean(s: str, n: str) -> Column:
+        total = F.sum(n).over(station)
+        return F.when(total > 0, F.sum(s).over(station) / total)
+
+    combined = partials.select(
+        "id", "year",
+        yearly_mean_col.alias("tl_mittel"),
+        round_half_away(F.avg(yearly_mean_col).over(frame)).alias("rolling_avg_temp_10y"),
+        round_half_away(period_mean("sum_base", "n_base")).alias("pre1970_temp"),
+        round_half_away(period_mean("sum_recent", "n_recent")).alias("post2000_temp"),
+    )
+    return _with_delta(combined)
+
+
 def yearly_stats_and_summary(measurements: DataFrame, id_col: str = "id",
                              rows: int = ROLLING_ROWS) -> tuple[DataFrame, DataFrame]:
     """Both derived tables from one aggregation of the measurements.
 
-    Returns (station_yearly_stats, station_summary).
+    Returns (station_yearly_stats, station_summary). They are two
+    projections of one plan; materialize it first when both are written.
     """
-    partials = yearly_partials(measurements, id_col)
-    yearly = rolling_mean(yearly_from_partials(partials), rows)
-    return yearly, summary_from_partials(partials)
+    combined = yearly_with_summary(measurements, id_col, rows)
+    yearly = combined.select("id", "year", "tl_mittel", "rolling_avg_temp_10y")
+    summary = combined.select("id", "pre1970_temp", "post2000_temp", "delta_temp").dropDuplicates(["id"])
+    return yearly, summary

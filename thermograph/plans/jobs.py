@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from thermograph.functions import round_half_away, round_half_even, year_of
 from thermograph.operators import planning, reports, stations, trends
+from thermograph.session import shared_dir
 from thermograph.sources import catalog, observations, responses, tables
 
 # Run date of the request plans when none is given.
@@ -46,8 +47,18 @@ def classified_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-station-year view: clean stations ⋈ summary ⋈ yearly statistics."""
-    yearly, summary = trends.yearly_stats_and_summary(measurements(spark, data_dir))
-    return reports.station_trend_join(clean_station_table(spark, data_dir), summary, yearly)
+    combined = trends.yearly_with_summary(measurements(spark, data_dir))
+    return reports.station_year_view(clean_station_table(spark, data_dir), combined)
+
+
+def materialized_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station view computed once and checkpointed, for jobs that read it several times.
+
+    It has one row per station and year, so it is small next to the daily
+    measurements it is computed from.
+    """
+    shared_dir(spark)
+    return station_view(spark, data_dir).checkpoint(eager=True)
 
 
 def warming_ranking_of(view: DataFrame) -> DataFrame:
@@ -55,7 +66,7 @@ def warming_ranking_of(view: DataFrame) -> DataFrame:
 
 
 def detail_answers(spark: SparkSession, data_dir: str, legacy_labels: bool = False) -> DataFrame:
-    view = station_view(spark, data_dir)
+    view = materialized_view(spark, data_dir)
     names = reports.name_index(reports.distinct_stations(view))
     resolved = reports.resolve_town(tables.town_requests(spark, data_dir), names)
     return reports.station_detail(resolved, reports.station_details(view), legacy_labels)
@@ -286,7 +297,7 @@ def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overview_report(spark: SparkSession, data_dir: str, town: str = reports.DEFAULT_TOWN) -> DataFrame:
-    view = station_view(spark, data_dir)
+    view = materialized_view(spark, data_dir)
     deltas = reports.distinct_station_deltas(view)
     return reports.overview_report(
         reports.town_directory(reports.distinct_stations(view)),

@@ -47,6 +47,7 @@ class TrendStore:
         self.root = root
         self.database = database or "thermograph_" + re.sub(r"[^0-9a-zA-Z_]", "_", os.path.basename(root.rstrip("/")))
         self._cached: DataFrame | None = None
+        self._staged: list[str] = []
 
     # ------------------------------------------------------------------ naming
 
@@ -135,7 +136,11 @@ class TrendStore:
         year. Each is range-partitioned by station and sorted by (id, year)
         or id before it is written.
         """
-        yearly, summary = trends.yearly_stats_and_summary(self.table("measurements"), rows=rows)
+        combined = trends.yearly_with_summary(self.table("measurements"), rows=rows)
+        # Both tables are projections of one aggregation: compute it once.
+        combined = self._materialize(combined, "derived")
+        yearly = combined.select("id", "year", "tl_mittel", "rolling_avg_temp_10y")
+        summary = combined.select("id", "pre1970_temp", "post2000_temp", "delta_temp").dropDuplicates(["id"])
         self.replace_table("station_yearly_stats",
                            yearly.repartitionByRange("id").sortWithinPartitions("id", "year"),
                            schemas.STATION_YEARLY_STATS)
@@ -143,6 +148,16 @@ class TrendStore:
                            summary.repartitionByRange("id").sortWithinPartitions("id"),
                            schemas.STATION_SUMMARY)
         self.uncache_view()
+        for path in self._staged:
+            remove_own_dir(self.spark, path)
+        self._staged = []
+
+    def _materialize(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Write an intermediate result under the store's staging folder and read it back."""
+        path = os.path.join(self.root, "_staging", f"{purpose}-{uuid.uuid4().hex[:12]}")
+        df.write.parquet(path)
+        self._staged.append(path)
+        return self.spark.read.parquet(path)
 
     def publish_view(self) -> None:
         """Define the station view in SQL over the table names, so it follows every rebuild."""
