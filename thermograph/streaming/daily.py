@@ -37,7 +37,7 @@ def _latest_per_day(rows: DataFrame) -> DataFrame:
 
 
 def upsert_deliveries(spark: SparkSession, table_path: str, batch: DataFrame, batch_id: int,
-                      buckets: int = 16) -> None:
+                      buckets: int = 8) -> None:
     """Merge one batch of deliveries into the current-readings table."""
     winners = _with_part(current_readings(batch), buckets)
 
@@ -48,7 +48,7 @@ def upsert_deliveries(spark: SparkSession, table_path: str, batch: DataFrame, ba
 
 
 def start_daily_upsert(spark: SparkSession, source: DataFrame, table_path: str, checkpoint: str,
-                       buckets: int = 16, available_now: bool = True):
+                       buckets: int = 8, available_now: bool = True):
     """Start the streaming merge of ``source`` (a stream of observation rows) into ``table_path``."""
     writer = (
         source.writeStream

@@ -43,7 +43,7 @@ def _earliest_response_rows(rows: DataFrame) -> DataFrame:
     return rows.join(firsts, rows["fetch_id"] == firsts["_fid"], "left_semi")
 
 
-def ingest_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, buckets: int = 16) -> None:
+def ingest_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, buckets: int = 8) -> None:
     """Validate one batch of responses, quarantine its failures and upsert its good rows."""
     classified = responses.classify_responses(batch).drop("parameters").persist()
     try:
@@ -65,7 +65,7 @@ def ingest_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
         classified.unpersist()
 
 
-def start_ingest(spark: SparkSession, source: DataFrame, root: str, checkpoint: str, buckets: int = 16):
+def start_ingest(spark: SparkSession, source: DataFrame, root: str, checkpoint: str, buckets: int = 8):
     return (
         source.writeStream
         .foreachBatch(lambda df, batch_id: ingest_batch(spark, root, df, batch_id, buckets))

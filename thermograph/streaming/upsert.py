@@ -42,19 +42,30 @@ def upsert_partitions(spark: SparkSession, path: str, schema: T.StructType, upda
     if not touched:
         return
     columns = [*schema.fieldNames(), PART]
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path).filter(F.col(PART).isin(touched)).select(*columns)
-    else:
-        stored = spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(PART, T.IntegerType())]))
+    if not path_exists(spark, path):
+        # Nothing stored yet: the resolved batch is the whole table.
+        _write_partitions(resolve(updates.select(*columns)).select(*columns), path)
+        return
+    stored = spark.read.parquet(path).filter(F.col(PART).isin(touched)).select(*columns)
     merged = resolve(stored.unionByName(updates.select(*columns)))
 
     staging = os.path.join(os.path.dirname(path.rstrip("/")), "_staging", f"{os.path.basename(path)}-{batch_tag}")
-    merged.select(*columns).write.mode("overwrite").partitionBy(PART).parquet(staging)
-    (spark.read.parquet(staging).select(*columns).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path))
+    _write_partitions(merged.select(*columns), staging)
+    _write_partitions(spark.read.parquet(staging).select(*columns), path)
     remove_own_dir(spark, staging)
 
 
+def _write_partitions(df: DataFrame, path: str) -> None:
+    """Replace the partitions present in ``df``, each written by as few tasks as its size needs.
+
+    The rebalance groups a partition's rows into one task unless it is large,
+    in which case adaptive execution splits it; this keeps the file count
+    near the partition count without funnelling a hot partition into one task.
+    """
+    (df.hint("rebalance", PART).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path))
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows of an upserted table without its partition column (empty if nothing was written)."""
     if not path_exists(spark, path):
