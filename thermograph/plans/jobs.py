@@ -10,14 +10,17 @@ folder.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.functions import round_half_away, round_half_even, year_of
 from thermograph.operators import planning, reports, stations, trends
-from thermograph.session import shared_dir
+from thermograph.plans.store import TrendStore
+from thermograph.session import fresh_dir, shared_dir
 from thermograph.sources import catalog, observations, responses, tables
+from thermograph.streaming import daily
 
 # Run date of the request plans when none is given.
 DEFAULT_AS_OF = dt.date(2026, 6, 20)
@@ -75,7 +78,14 @@ def detail_answers(spark: SparkSession, data_dir: str, legacy_labels: bool = Fal
 # ------------------------------------------------------------- daily measurements
 
 def daily_current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return observations.current_readings(tables.observations(spark, data_dir))
+    """Merge every delivery into a current-readings table keyed by station and day; read it back.
+
+    The merge is the same idempotent upsert the daily stream runs per
+    micro-batch, here over all landed deliveries at once.
+    """
+    table_path = os.path.join(fresh_dir(spark, "current-readings"), "current_readings")
+    daily.upsert_deliveries(spark, table_path, tables.observations(spark, data_dir), batch_id=0)
+    return daily.read_current_readings(spark, table_path)
 
 
 def drop_missing_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +171,11 @@ def station_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_station_table(spark, data_dir)
+    """Write the clean stations of the latest snapshot to a stations table, refusing bad keys; read it back."""
+    store = TrendStore(spark, fresh_dir(spark, "store"))
+    store.ensure_tables()
+    store.append_stations(clean_station_table(spark, data_dir))
+    return store.table("stations")
 
 
 def station_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +205,15 @@ def failed_station_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responses.measurement_rows(classified_responses(spark, data_dir))
+    """Measurement rows of the good responses; each failed response is quarantined with its reason.
+
+    The responses are parsed once (checkpointed), the quarantine rows are
+    written to the shared folder, and the good rows come from the same copy.
+    """
+    shared_dir(spark)
+    classified = classified_responses(spark, data_dir).drop("parameters").checkpoint(eager=True)
+    responses.failed_responses(classified).write.parquet(fresh_dir(spark, "quarantine"))
+    return responses.measurement_rows(classified)
 
 
 def load_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
