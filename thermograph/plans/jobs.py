@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.functions import round_half_away, round_half_even, year_of
-from thermograph.operators import planning, reports, stations, trends
+from thermograph.operators import planning, quality, reports, stations, trends
 from thermograph.plans.store import TrendStore
 from thermograph.session import fresh_dir, shared_dir
 from thermograph.sources import catalog, observations, responses, tables
@@ -139,6 +139,18 @@ def round_two_places(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.monthly_mean(measurements(spark, data_dir))
+
+
+def station_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.station_data_quality(tables.observations(spark, data_dir))
+
+
+def delivery_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.delivery_revision_report(tables.observations(spark, data_dir))
+
+
 # ---------------------------------------------------------------------- catalogue
 
 def station_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:

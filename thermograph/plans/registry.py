@@ -24,6 +24,9 @@ JOBS: dict[str, Job] = {
     "station_summary": jobs.station_summary,
     "rolling_mean_10y": jobs.rolling_mean_10y,
     "round_two_places": jobs.round_two_places,
+    "monthly_mean": jobs.monthly_mean,
+    "station_data_quality": jobs.station_data_quality,
+    "delivery_revision_report": jobs.delivery_revision_report,
     # catalogue
     "station_catalog_scan": jobs.station_catalog_scan,
     "parse_dates": jobs.parse_dates,
