@@ -103,3 +103,25 @@ def test_chart_series_and_json(spark):
     import json
     doc = json.loads(reports.detail_json(detail).filter("request_id = 1").first()["json"])
     assert set(doc) == {"town", "pre_industrial", "modern_avg", "delta", "labels", "smoothed_data"}
+
+
+def test_one_join_answers_equal_resolve_then_detail(spark):
+    view = view_over(spark, GOLDEN, {105: "Default Town", 2: "Alpha", 4: "Ötz", 5: "Zell"})
+    names = reports.name_index(reports.distinct_stations(view))
+    details = reports.station_details(view)
+    # Made-up requests: exact, unknown, omitted, lower-cased and padded names.
+    requests = spark.createDataFrame(
+        [(1, "Alpha"), (2, "Nowhere"), (3, None), (4, "alpha"), (5, " Zell"), (6, "Default Town"), (7, "Ötz")],
+        "request_id long, town string")
+    for legacy in (False, True):
+        two_step = reports.station_detail(reports.resolve_town(requests, names), details, legacy).collect()
+        one_join = reports.answer_requests(requests, names, details, legacy_labels=legacy).collect()
+        assert sorted(map(tuple, one_join)) == sorted(map(tuple, two_step))
+
+
+def test_answers_without_fallback_data_are_null(spark):
+    view = view_over(spark, GOLDEN, {2: "Alpha"})
+    names = reports.name_index(reports.distinct_stations(view))
+    requests = spark.createDataFrame([(1, "Nowhere")], "request_id long, town string")
+    row = reports.answer_requests(requests, names, reports.station_details(view)).first()
+    assert row["id"] == 105 and row["pre_industrial"] is None and row["labels"] is None

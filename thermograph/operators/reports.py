@@ -148,6 +148,47 @@ def station_detail(resolved: DataFrame, details: DataFrame, legacy_labels: bool
     )
 
 
+_ANSWER_COLUMNS = ("pre1970_temp", "post2000_temp", "delta_temp", "labels", "smoothed_data")
+
+
+def answer_requests(requests: DataFrame, names: DataFrame, details: DataFrame,
+                    fallback_id: int = FALLBACK_STATION_ID, default_town: str = DEFAULT_TOWN,
+                    legacy_labels: bool = False) -> DataFrame:
+    """Answer town requests with one join of the requests.
+
+    Same result as ``resolve_town`` followed by ``station_detail``. The name
+    index is joined to the per-station details first (both are per station),
+    so each request is shuffled once, on its town. Requests without a match
+    take the fallback station's answer from a broadcast of the details of that
+    one station: the details hold one row per id, so it is at most one row.
+    """
+    req = requests.select("request_id", F.coalesce(F.col("town"), F.lit(default_town)).alias("town"))
+    d = details.select(F.col("id").alias("_did"), *_ANSWER_COLUMNS)
+    idx = names.select(F.col("name").alias("_name"), F.col("id").alias("_id"))
+    by_name = idx.join(d, idx["_id"] == d["_did"], "left").drop("_did")
+    fallback = details.filter(F.col("id") == F.lit(fallback_id)).select(
+        F.col("id").alias("_fid"), *[F.col(c).alias(f"_fb_{c}") for c in _ANSWER_COLUMNS])
+
+    matched = req.join(by_name, req["town"] == by_name["_name"], "left")
+    resolved_id = F.coalesce(F.col("_id"), F.lit(fallback_id)).cast("int")
+    # Only unmatched requests carry the fallback key, so only they meet the fallback row.
+    keyed = matched.withColumn("_fb_key", F.when(F.col("_id").isNull(), F.lit(fallback_id)))
+    joined = keyed.join(F.broadcast(fallback), keyed["_fb_key"] == fallback["_fid"], "left")
+
+    def pick(c: str):
+        return F.when(F.col("_id").isNotNull(), F.col(c)).otherwise(F.col(f"_fb_{c}"))
+
+    pre, post = ("post2000_temp", "pre1970_temp") if legacy_labels else ("pre1970_temp", "post2000_temp")
+    return joined.select(
+        "request_id", "town", resolved_id.alias("id"),
+        pick(pre).alias("pre_industrial"),
+        pick(post).alias("modern_avg"),
+        pick("delta_temp").alias("delta"),
+        pick("labels").alias("labels"),
+        pick("smoothed_data").alias("smoothed_data"),
+    )
+
+
 def trend_chart_series(detail: DataFrame) -> DataFrame:
     """Three aligned series per request and year: rolling_mean, baseline_mean, recent_mean."""
     points = detail.filter(F.col("labels").isNotNull()).select(

@@ -71,8 +71,8 @@ def warming_ranking_of(view: DataFrame) -> DataFrame:
 def detail_answers(spark: SparkSession, data_dir: str, legacy_labels: bool = False) -> DataFrame:
     view = materialized_view(spark, data_dir)
     names = reports.name_index(reports.distinct_stations(view))
-    resolved = reports.resolve_town(tables.town_requests(spark, data_dir), names)
-    return reports.station_detail(resolved, reports.station_details(view), legacy_labels)
+    return reports.answer_requests(tables.town_requests(spark, data_dir), names, reports.station_details(view),
+                                   legacy_labels=legacy_labels)
 
 
 # ------------------------------------------------------------- daily measurements

@@ -35,8 +35,7 @@ def materialize_answers(view: DataFrame, root: str) -> tuple[DataFrame, DataFram
 def answer_stream(requests: DataFrame, names: DataFrame, details: DataFrame,
                   legacy_labels: bool = False) -> DataFrame:
     """Streaming answers: the same resolution and join as the batch station detail."""
-    resolved = reports.resolve_town(requests, names)
-    return reports.station_detail(resolved, details, legacy_labels).select(*DETAIL_COLUMNS)
+    return reports.answer_requests(requests, names, details, legacy_labels=legacy_labels).select(*DETAIL_COLUMNS)
 
 
 def start_answering(answers: DataFrame, output: str, checkpoint: str):
