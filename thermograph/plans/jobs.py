@@ -48,9 +48,17 @@ def classified_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.classify_responses(tables.api_responses(spark, data_dir))
 
 
-def station_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-station-year view: clean stations ⋈ summary ⋈ yearly statistics."""
-    combined = trends.yearly_with_summary(measurements(spark, data_dir))
+def station_view(spark: SparkSession, data_dir: str, station_ids: list[int] | None = None) -> DataFrame:
+    """The per-station-year view: clean stations ⋈ summary ⋈ yearly statistics.
+
+    With ``station_ids`` only those stations' measurements are read: every
+    view column of a station depends on its own measurements alone, so the
+    filter goes straight into the Parquet scan of the daily feed.
+    """
+    daily = measurements(spark, data_dir)
+    if station_ids is not None:
+        daily = daily.filter(F.col("id").isin(*station_ids))
+    combined = trends.yearly_with_summary(daily)
     return reports.station_year_view(clean_station_table(spark, data_dir), combined)
 
 
@@ -282,7 +290,7 @@ def station_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_slice(spark: SparkSession, data_dir: str, station_id: int = reports.FALLBACK_STATION_ID) -> DataFrame:
-    return reports.station_slice(station_view(spark, data_dir), station_id)
+    return reports.station_slice(station_view(spark, data_dir, [station_id]), station_id)
 
 
 def resolve_town(spark: SparkSession, data_dir: str) -> DataFrame:
