@@ -20,7 +20,7 @@ def loaded_station_ids(measurements: DataFrame, id_col: str = "id") -> DataFrame
 
 
 def pending_stations(stations: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Ids of stations with no measurement row yet (an anti-join, so no id list reaches the driver)."""
+    """Ids of stations with no measurement row yet (an anti-join, so no id list reaches the Spark driver)."""
     s = stations.select("id")
     return s.join(loaded.select(F.col("id").alias("_lid")), s["id"].cast("long") == F.col("_lid").cast("long"),
                   "left_anti")

@@ -89,7 +89,7 @@ class TrendStore:
         """Append stations; refuse the whole write on a null, repeated or already stored id.
 
         The check is one aggregate over the new ids joined to the stored ids,
-        so it runs on the cluster and only its verdict reaches the driver.
+        so it runs on the cluster and only its verdict reaches the Spark driver.
         """
         rows = self._typed(stations, schemas.STATIONS)
         new_ids = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n"))

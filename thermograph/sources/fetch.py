@@ -3,7 +3,7 @@
 Requests are rows (parameters, start, end, station_ids). They are spread over
 ``concurrency`` partitions and each task calls the transport for its
 requests, so at most ``concurrency`` requests are in flight and no request
-list passes through the driver. The result has the columns of the landed
+list passes through the Spark driver. The result has the columns of the landed
 ``api_responses`` table; land it once (``land_responses``) and derive good
 rows and errors from the landed copy, so that no later action repeats a
 request.

@@ -9,6 +9,10 @@ bucket. A row that arrives after a newer reading of the same station and day
 loses the comparison, so late rows are merged, never dropped, and never
 override newer values. Progress lives in the checkpoint; a restarted query
 replays at most the unfinished batch, which the idempotent merge absorbs.
+
+The table has (decades × ``buckets``) partitions and a micro-batch rewrites
+the ones it touches; choose ``buckets`` so that a partition holds a few
+gigabytes at most (thousands of buckets for a feed of many terabytes).
 """
 
 from __future__ import annotations
@@ -44,7 +48,8 @@ def upsert_deliveries(spark: SparkSession, table_path: str, batch: DataFrame, ba
     def resolve(rows: DataFrame) -> DataFrame:
         return _with_part(_latest_per_day(rows), buckets)
 
-    upsert_partitions(spark, table_path, READINGS_SCHEMA, winners, resolve, f"batch-{batch_id}")
+    keys = _with_part(batch.select("station_id", "date"), buckets)
+    upsert_partitions(spark, table_path, READINGS_SCHEMA, winners, resolve, f"batch-{batch_id}", keys)
 
 
 def start_daily_upsert(spark: SparkSession, source: DataFrame, table_path: str, checkpoint: str,

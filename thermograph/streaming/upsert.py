@@ -30,22 +30,26 @@ def bucket_of(*cols, buckets: int) -> F.Column:
 
 
 def upsert_partitions(spark: SparkSession, path: str, schema: T.StructType, updates: DataFrame,
-                      resolve: Callable[[DataFrame], DataFrame], batch_tag: str) -> None:
+                      resolve: Callable[[DataFrame], DataFrame], batch_tag: str,
+                      touched_from: DataFrame | None = None) -> None:
     """Merge ``updates`` (which carry the partition column ``part``) into the table at ``path``.
 
     ``resolve`` takes stored and new rows together and returns the rows to
     keep, with the columns of ``schema`` plus ``part``. The set of touched
     partitions is bounded by the number of partitions, so it is collected to
-    turn the read of the stored rows into a partition-pruned scan.
+    turn the read of the stored rows into a partition-pruned scan;
+    ``touched_from`` (any frame with the ``part`` column, such as the raw
+    batch keys) lets it be found without computing ``updates`` twice.
     """
-    touched = [r[PART] for r in updates.select(PART).distinct().collect()]
-    if not touched:
-        return
     columns = [*schema.fieldNames(), PART]
     if not path_exists(spark, path):
         # Nothing stored yet: the resolved batch is the whole table.
         _write_partitions(resolve(updates.select(*columns)).select(*columns), path)
         return
+    source = updates if touched_from is None else touched_from
+    touched = [r[PART] for r in source.select(PART).distinct().collect()]
+    if not touched:
+        return
     stored = spark.read.parquet(path).filter(F.col(PART).isin(touched)).select(*columns)
     merged = resolve(stored.unionByName(updates.select(*columns)))
 
