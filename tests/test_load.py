@@ -99,3 +99,32 @@ def test_view_follows_rebuilds(spark, scratch_dir):
     assert store.view().count() == 2
     run_load(store, entries(spark), responses(spark, [(11, 2, T1, 200, body(2, [1960, 1961, 2001], 8.0))]))
     assert store.view().count() == 5
+
+
+def test_fetch_and_load_asks_only_for_pending_stations(spark, scratch_dir):
+    import os
+
+    from thermograph.plans.load import fetch_and_load
+
+    asked = []
+
+    def transport(params):
+        # A stand-in for the remote service: station 2 fails once, made-up values otherwise.
+        sid = int(params["station_ids"])
+        asked.append(sid)
+        if sid == 2:
+            return 503, "busy"
+        return 200, body(sid, [1960, 2001], 8.0)
+
+    store = TrendStore(spark, os.path.join(scratch_dir, "store"))
+    fetch_and_load(store, entries(spark), transport, os.path.join(scratch_dir, "landed-1"),
+                   as_of=dt.date(2026, 6, 20), concurrency=2)
+    assert {r[0] for r in rows_of(store)} == {1, 3}
+    landed = spark.read.parquet(os.path.join(scratch_dir, "landed-1"))
+    assert sorted(r["station_id"] for r in landed.collect()) == [1, 2, 3]
+    assert landed.first()["request_query"].endswith(f"&station_ids={landed.first()['station_id']}")
+
+    fetch_and_load(store, entries(spark), transport, os.path.join(scratch_dir, "landed-2"),
+                   as_of=dt.date(2026, 6, 21), concurrency=2)
+    second = spark.read.parquet(os.path.join(scratch_dir, "landed-2"))
+    assert [r["station_id"] for r in second.collect()] == [2]

@@ -26,6 +26,7 @@ whole and the next run recomputes what is still pending.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ from thermograph import schemas
 from thermograph.operators import planning, stations
 from thermograph.plans.store import TrendStore
 from thermograph.session import fresh_dir
-from thermograph.sources import catalog, responses, tables
+from thermograph.sources import catalog, fetch, responses, tables
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +74,6 @@ def run_load(store: TrendStore, catalog_entries: DataFrame, landed_responses: Da
     yearly-history responses of the run, with the columns of the landed
     ``api_responses`` table.
     """
-    spark = store.spark
     store.ensure_tables()
     clean = stations.clean_stations(catalog_entries)
     if refresh:
@@ -110,6 +110,36 @@ def run_load(store: TrendStore, catalog_entries: DataFrame, landed_responses: Da
     return store
 
 
+def fetch_and_load(store: TrendStore, catalog_entries: DataFrame, transport, landing_path: str,
+                   as_of: dt.date | None = None, refresh: bool = False, concurrency: int = 16) -> TrendStore:
+    """A complete load run against the remote service.
+
+    Plans one request per station to fetch (every station with refresh,
+    otherwise the pending ones), fetches them ``concurrency`` at a time
+    through ``transport``, appends the answers to ``landing_path`` once and
+    loads them with ``run_load``. The catalogue is stored first when the
+    store is empty, so that the pending stations can be found.
+    """
+    store.ensure_tables()
+    if refresh or store.is_empty("stations"):
+        clean = stations.clean_stations(catalog_entries)
+        if refresh:
+            store.replace_table("stations", clean, schemas.STATIONS)
+        else:
+            store.append_stations(clean)
+    station_table = store.table("stations")
+    if refresh:
+        targets = station_table.select("id")
+    else:
+        targets = planning.pending_stations(
+            station_table, planning.loaded_station_ids(store.table("measurements")))
+    requests = planning.request_plan(targets, as_of)
+    landed = fetch.land_responses(fetch.fetch_payloads(requests, transport, concurrency), landing_path)
+    run = landed.join(requests.select(F.col("station_ids").cast("long").alias("_sid")),
+                      landed["station_id"] == F.col("_sid"), "left_semi")
+    return run_load(store, catalog_entries, run, refresh=refresh)
+
+
 # ------------------------------------------------------------ jobs over a data folder
 
 def _load_into_fresh_store(spark: SparkSession, data_dir: str, refresh: bool) -> TrendStore:
