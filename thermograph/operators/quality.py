@@ -1,11 +1,16 @@
-"""How much the trend figures can be trusted: data quality per station and revisions per delivery."""
+"""How far the trend figures can be trusted, and how they split by season.
+
+Data quality per station, revisions per delivery, monthly means and the
+warming per meteorological season.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermograph.functions import nan_to_null, year_of
+from thermograph.functions import nan_to_null, round_half_away, year_of
+from thermograph.operators.trends import in_baseline, in_recent
 
 
 def station_data_quality(observations: DataFrame) -> DataFrame:
@@ -69,3 +74,24 @@ def delivery_revision_report(observations: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_from_latest") == 1, F.lit(1))).alias("won_days"),
         F.avg(F.when(revised, change)).alias("mean_abs_revision"),
     )
+
+
+def meteorological_season(date_col: str = "date") -> Column:
+    """DJF, MAM, JJA or SON of a date's month."""
+    m = F.month(date_col)
+    return (F.when(m.isin(12, 1, 2), F.lit("DJF")).when(m.isin(3, 4, 5), F.lit("MAM"))
+            .when(m.isin(6, 7, 8), F.lit("JJA")).otherwise(F.lit("SON")))
+
+
+def seasonal_warming(measurements: DataFrame, id_col: str = "id") -> DataFrame:
+    """Per station and meteorological season: baseline mean, recent mean and their rounded difference.
+
+    The periods and the rounding are those of the station summary; each
+    measurement weighs the same, and one aggregate computes both means.
+    """
+    t = F.col("tl_mittel")
+    means = measurements.groupBy(F.col(id_col).alias("id"), meteorological_season().alias("season")).agg(
+        round_half_away(F.avg(F.when(in_baseline(), t))).alias("pre1970_temp"),
+        round_half_away(F.avg(F.when(in_recent(), t))).alias("post2000_temp"),
+    )
+    return means.withColumn("delta_temp", round_half_away(F.col("post2000_temp") - F.col("pre1970_temp")))

@@ -155,6 +155,10 @@ def station_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.station_data_quality(tables.observations(spark, data_dir))
 
 
+def seasonal_warming(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.seasonal_warming(measurements(spark, data_dir))
+
+
 def delivery_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.delivery_revision_report(tables.observations(spark, data_dir))
 

@@ -25,6 +25,7 @@ JOBS: dict[str, Job] = {
     "rolling_mean_10y": jobs.rolling_mean_10y,
     "round_two_places": jobs.round_two_places,
     "monthly_mean": jobs.monthly_mean,
+    "seasonal_warming": jobs.seasonal_warming,
     "station_data_quality": jobs.station_data_quality,
     "delivery_revision_report": jobs.delivery_revision_report,
     # catalogue
