@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from thermograph.functions import round_half_away, round_half_even, year_of
 from thermograph.operators import planning, quality, reports, stations, trends
 from thermograph.plans.store import TrendStore
-from thermograph.session import fresh_dir, shared_dir
+from thermograph.session import fresh_dir, path_bytes, shared_dir
 from thermograph.sources import catalog, observations, responses, tables
 from thermograph.streaming import daily
 
@@ -92,7 +92,8 @@ def daily_current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     micro-batch, here over all landed deliveries at once.
     """
     table_path = os.path.join(fresh_dir(spark, "current-readings"), "current_readings")
-    daily.upsert_deliveries(spark, table_path, tables.observations(spark, data_dir), batch_id=0)
+    buckets = daily.buckets_for(path_bytes(spark, tables.table_path(data_dir, "observations")))
+    daily.upsert_deliveries(spark, table_path, tables.observations(spark, data_dir), batch_id=0, buckets=buckets)
     return daily.read_current_readings(spark, table_path)
 
 

@@ -84,3 +84,9 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under a path."""
+    fs, hpath = _fs_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())

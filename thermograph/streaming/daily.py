@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph import schemas
-from thermograph.session import fresh_dir
+from thermograph.session import fresh_dir, path_bytes
 from thermograph.sources import tables
 from thermograph.sources.observations import READING_COLUMNS, current_readings
 from thermograph.streaming.upsert import PART, bucket_of, read_table, upsert_partitions
@@ -31,6 +31,16 @@ from thermograph.streaming.upsert import PART, bucket_of, read_table, upsert_par
 READINGS_SCHEMA = schemas.OBSERVATIONS
 
 
+# Decades a daily feed spans (1770s to 2020s), and the partition size aimed at.
+FEED_DECADES = 26
+TARGET_PARTITION_BYTES = 1 << 30
+
+
+def buckets_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Station buckets so that one (decade, bucket) partition holds about ``target_bytes``."""
+    return max(1, -(-input_bytes // (FEED_DECADES * target_bytes)))
+
+
 def _with_part(df: DataFrame, buckets: int) -> DataFrame:
     decade = F.floor(F.year("date") / 10).cast("int")
     return df.withColumn(PART, decade * F.lit(1000) + bucket_of("station_id", buckets=buckets))
@@ -77,8 +87,9 @@ def streaming_daily_upsert(spark: SparkSession, data_dir: str, restarts: int = 2
     root = fresh_dir(spark, "daily-upsert")
     table_path = os.path.join(root, "current_readings")
     checkpoint = os.path.join(root, "checkpoint")
+    buckets = buckets_for(path_bytes(spark, tables.table_path(data_dir, "observations")))
     for _ in range(1 + restarts):
         source = tables.stream_landed(spark, data_dir, "observations", max_files_per_trigger=1)
-        query = start_daily_upsert(spark, source, table_path, checkpoint)
+        query = start_daily_upsert(spark, source, table_path, checkpoint, buckets)
         query.awaitTermination()
     return read_current_readings(spark, table_path)
