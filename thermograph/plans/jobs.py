@@ -2,9 +2,11 @@
 
 These are the entry points a scheduler or a notebook calls. Each reads the
 landed Parquet tables it needs from ``data_dir`` with explicit schemas and
-returns a lazy DataFrame; only jobs that maintain tables (the store, the load
-job, the streams) write anything, and they write under the session's shared
-folder.
+returns a DataFrame. Jobs that keep state write it under the session's shared
+folder: the stations table behind its key check (``clean_stations``), the
+quarantine of failed responses (``clean_measurements``), the keyed
+current-readings table (``daily_current_readings``), and checkpoints of
+small intermediate results that a job reads more than once.
 """
 
 from __future__ import annotations
