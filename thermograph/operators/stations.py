@@ -17,9 +17,6 @@ from thermograph.functions import date_prefix, int_from_text, year_of
 # Stations dropped from every catalogue because their records have gaps.
 EXCLUDED_STATION_IDS = (37,)
 
-STATION_COLUMNS = ["id", "name", "state", "latitude", "longitude", "altitude", "valid_from", "valid_to"]
-
-
 def parse_dates(entries: DataFrame) -> DataFrame:
     """Validity texts to dates as written; null or invalid text gives null."""
     return entries.withColumn("valid_from", date_prefix("valid_from")).withColumn(
@@ -52,28 +49,32 @@ def dedupe_station_names(entries: DataFrame, key: str = "name",
 
 def exclude_stations(entries: DataFrame, ids: Iterable[int] = EXCLUDED_STATION_IDS,
                      id_col: str = "id") -> DataFrame:
-    """Drop entries of the given station ids; an id given as text counts by its value."""
-    numeric = F.col(id_col) if dict(entries.dtypes)[id_col] != "string" else int_from_text(id_col)
+    """Drop entries of the given station ids; an id given as text counts by its value.
+
+    Entries whose id is not an integer are not among the excluded ids and stay.
+    """
+    column = F.col(id_col)
+    numeric = int_from_text(column) if dict(entries.dtypes)[id_col] == "string" else column
     return entries.filter(F.coalesce(~numeric.isin(*list(ids)), F.lit(True)))
 
 
 def station_projection(entries: DataFrame) -> DataFrame:
-    """The eight station columns, with lat and lon renamed and ids and dates parsed.
+    """The eight station columns of catalogue entries as written (see ``catalog_entries``).
 
-    Keys the result by page_id and pos so it can be traced back to the page.
+    lat and lon become latitude and longitude, the text id an integer and the
+    validity texts dates; page_id and pos are kept so a row can be traced back
+    to its page.
     """
     keys = [c for c in ("page_id", "pos") if c in entries.columns]
     return entries.select(
         *keys,
-        int_from_text("id").alias("id") if dict(entries.dtypes)["id"] == "string" else F.col("id"),
+        int_from_text("id").alias("id"),
         "name", "state",
         F.col("lat").alias("latitude"),
         F.col("lon").alias("longitude"),
         "altitude",
-        (date_prefix("valid_from") if dict(entries.dtypes)["valid_from"] == "string"
-         else F.col("valid_from")).alias("valid_from"),
-        (date_prefix("valid_to") if dict(entries.dtypes)["valid_to"] == "string"
-         else F.col("valid_to")).alias("valid_to"),
+        date_prefix("valid_from").alias("valid_from"),
+        date_prefix("valid_to").alias("valid_to"),
     )
 
 
