@@ -57,6 +57,7 @@ def test_all_means_missing_is_good_but_empty(spark):
 ])
 def test_bad_responses_give_one_reason_and_no_rows(spark, status, body, reason):
     # Made-up failing responses, one per failure reason.
+    assert reason in resp.FAILURE_REASONS
     assert run(spark, body, status) == ([], [reason])
 
 

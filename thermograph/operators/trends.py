@@ -90,23 +90,6 @@ def yearly_partials(measurements: DataFrame, id_col: str = "id") -> DataFrame:
     )
 
 
-def yearly_from_partials(partials: DataFrame) -> DataFrame:
-    """id, year, tl_mittel from the yearly partial sums."""
-    return partials.select("id", "year", (F.col("sum_all") / F.col("n_all")).alias("tl_mittel"))
-
-
-def summary_from_partials(partials: DataFrame) -> DataFrame:
-    """The station summary re-assembled from yearly partial sums (exact weights per measurement)."""
-    def period_mean(s: str, n: str) -> Column:
-        return F.when(F.sum(n) > 0, F.sum(s) / F.sum(n))
-
-    summary = partials.groupBy("id").agg(
-        round_half_away(period_mean("sum_base", "n_base")).alias("pre1970_temp"),
-        round_half_away(period_mean("sum_recent", "n_recent")).alias("post2000_temp"),
-    )
-    return _with_delta(summary)
-
-
 def rolling_mean(yearly: DataFrame, rows: int = ROLLING_ROWS) -> DataFrame:
     """Adds rolling_avg_temp_10y: rounded mean of this and up to ``rows - 1`` earlier yearly rows.
 

@@ -32,7 +32,6 @@ VIEW_NAME = "station_frontend_data"
 ERRORS_TABLE = "load_errors"
 
 BASE_TABLES = {"stations": schemas.STATIONS, "measurements": schemas.MEASUREMENTS}
-DERIVED_TABLES = {"station_yearly_stats": schemas.STATION_YEARLY_STATS, "station_summary": schemas.STATION_SUMMARY}
 
 
 class KeyViolation(ValueError):
