@@ -4,9 +4,9 @@ A window with an ORDER BY and no PARTITION BY moves every row into one task.
 Here the rows are range-partitioned and sorted by Spark, each row records its
 partition and its index within it, and a tiny table of per-partition counts
 (one row per partition, so its size is bounded by the partition count) gives
-each partition its offset. The tagged rows are checkpointed to the shared
-folder first, so both uses see the same partitioning, even if an executor is
-lost and work is redone.
+each partition its offset. The tagged rows, with their partition and index
+as columns, are checkpointed to the shared folder first, so both uses see the
+same numbering, even if an executor is lost and work is redone.
 """
 
 from __future__ import annotations
@@ -26,8 +26,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     ``order`` must be a total order over the rows (add a unique tie-breaker),
     otherwise rows that tie get an arbitrary order among themselves.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
+    shared_dir(df.sparkSession)
     tagged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)

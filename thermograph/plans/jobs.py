@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from thermograph.functions import round_half_away, round_half_even, year_of
 from thermograph.operators import planning, quality, reports, stations, trends
 from thermograph.plans.store import TrendStore
-from thermograph.session import fresh_dir, path_bytes, shared_dir
+from thermograph.session import fresh_dir, materialize, path_bytes
 from thermograph.sources import catalog, observations, responses, tables
 from thermograph.streaming import daily
 
@@ -70,8 +70,7 @@ def materialized_view(spark: SparkSession, data_dir: str) -> DataFrame:
     It has one row per station and year, so it is small next to the daily
     measurements it is computed from.
     """
-    shared_dir(spark)
-    return station_view(spark, data_dir).checkpoint(eager=True)
+    return materialize(station_view(spark, data_dir), "station-view")
 
 
 def warming_ranking_of(view: DataFrame) -> DataFrame:
@@ -234,11 +233,10 @@ def failed_station_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurement rows of the good responses; each failed response is quarantined with its reason.
 
-    The responses are parsed once (checkpointed), the quarantine rows are
+    The responses are parsed once (and written to the shared folder), the quarantine rows are
     written to the shared folder, and the good rows come from the same copy.
     """
-    shared_dir(spark)
-    classified = classified_responses(spark, data_dir).drop("parameters").checkpoint(eager=True)
+    classified = materialize(classified_responses(spark, data_dir).drop("parameters"), "classified-responses")
     responses.failed_responses(classified).write.parquet(fresh_dir(spark, "quarantine"))
     return responses.measurement_rows(classified)
 

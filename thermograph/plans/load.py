@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from thermograph import schemas
 from thermograph.operators import planning, stations
 from thermograph.plans.store import TrendStore
-from thermograph.session import fresh_dir
+from thermograph.session import fresh_dir, materialize
 from thermograph.sources import catalog, fetch, responses, tables
 
 log = logging.getLogger(__name__)
@@ -44,13 +44,13 @@ log = logging.getLogger(__name__)
 def _classified(landed: DataFrame) -> DataFrame:
     """Responses parsed and validated once, without their bodies, cut from their lineage.
 
-    The job reads the result three times (failures, winners, rows); the
-    checkpoint in the shared folder keeps the JSON from being parsed again
-    and survives the loss of an executor.
+    The job reads the result three times (failures, winners, rows); the copy
+    in the shared folder keeps the JSON from being parsed again and survives
+    the loss of an executor.
     """
     classified = responses.classify_responses(landed).drop("parameters")
     classified = classified.withColumn("_n_rows", responses.measurement_count(classified))
-    return classified.checkpoint(eager=True)
+    return materialize(classified, "classified-responses")
 
 
 def _winning_rows(classified: DataFrame, station_ids: DataFrame, latest: bool) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -90,3 +90,16 @@ def path_bytes(spark: SparkSession, path: str) -> int:
     """Total size in bytes of the files under a path."""
     fs, hpath = _fs_path(spark, path)
     return int(fs.getContentSummary(hpath).getLength())
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a result to a fresh Parquet folder in the shared folder and read it back.
+
+    This cuts the lineage in one job (a reliable checkpoint would compute the
+    input twice unless it were cached), and the copy survives the loss of any
+    executor.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
