@@ -11,6 +11,7 @@ from thermograph.operators.ranking import with_position
 
 def test_positions_match_sorted_order(spark):
     rnd = random.Random(7)
+    # Made-up station names and deltas.
     rows = [(f"name{i:05d}", None if i % 17 == 0 else round(rnd.uniform(-2, 3), 2)) for i in range(3000)]
     df = spark.createDataFrame(rows, "name string, delta_temp double").repartition(13)
     ranked = with_position(df, [F.col("delta_temp").desc_nulls_last(), F.col("name").asc()])
