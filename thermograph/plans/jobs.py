@@ -36,6 +36,7 @@ def latest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_station_table(spark: SparkSession, data_dir: str, snapshot: str = "latest") -> DataFrame:
+    """The clean stations of one catalogue snapshot (``latest`` or ``earliest``), not yet stored."""
     entries = catalog.catalog_entries(catalog.snapshot_pages(tables.catalog_pages(spark, data_dir), snapshot))
     return stations.clean_stations(entries)
 
@@ -47,6 +48,7 @@ def measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct landed response, parsed, with its decoded parts and failure reason."""
     return responses.classify_responses(tables.api_responses(spark, data_dir))
 
 
@@ -74,10 +76,12 @@ def materialized_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warming_ranking_of(view: DataFrame) -> DataFrame:
+    """The warming ranking of a station view."""
     return reports.warming_ranking(reports.distinct_station_deltas(view))
 
 
 def detail_answers(spark: SparkSession, data_dir: str, legacy_labels: bool = False) -> DataFrame:
+    """Answers to every landed town request against the station view."""
     view = materialized_view(spark, data_dir)
     names = reports.name_index(reports.distinct_stations(view))
     return reports.answer_requests(tables.town_requests(spark, data_dir), names, reports.station_details(view),
@@ -99,10 +103,12 @@ def daily_current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_missing_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily feed rows that carry a mean temperature; rows missing only the maximum or minimum stay."""
     return observations.drop_missing_mean(tables.observations(spark, data_dir))
 
 
 def loaded_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily feed rows that carry a mean temperature; rows missing only the maximum or minimum stay."""
     return planning.loaded_station_ids(measurements(spark, data_dir))
 
 
@@ -117,31 +123,38 @@ def approx_loaded_station_count(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that already have a current daily measurement, catalogued or not."""
     return measurements(spark, data_dir).select(
         F.col("id").alias("station_id"), "date", year_of("date").alias("year"))
 
 
 def yearly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current daily measurement with its calendar year as a 64-bit integer."""
     return trends.yearly_mean(measurements(spark, data_dir))
 
 
 def baseline_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded mean temperature per station and calendar year of the current daily measurements."""
     return trends.baseline_mean(measurements(spark, data_dir))
 
 
 def recent_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded mean per station over the baseline period (after 1950-01-01, before 1970-01-01)."""
     return trends.recent_mean(measurements(spark, data_dir))
 
 
 def station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded mean per station since 2000-01-01."""
     return trends.station_summary(measurements(spark, data_dir))
 
 
 def rolling_mean_10y(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline mean, recent mean and the warming between the rounded means, per station."""
     return trends.rolling_mean(trends.yearly_mean(measurements(spark, data_dir)))
 
 
 def round_two_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly means with the rounded mean of each station's last ten yearly rows."""
     return trends.yearly_mean(measurements(spark, data_dir)).select(
         "id", "year", "tl_mittel",
         round_half_away("tl_mittel").alias("half_away"),
@@ -150,49 +163,59 @@ def round_two_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly means rounded to two places both ways: halves away from zero and halves to even."""
     return quality.monthly_mean(measurements(spark, data_dir))
 
 
 def station_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature and day count per station, year and month, for seasonal charts."""
     return quality.station_data_quality(tables.observations(spark, data_dir))
 
 
 def seasonal_warming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: delivered rows, NaN means, days, days without a mean, re-delivered days."""
     return quality.seasonal_warming(measurements(spark, data_dir))
 
 
 def delivery_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline mean, recent mean and warming per station and meteorological season."""
     return quality.delivery_revision_report(tables.observations(spark, data_dir))
 
 
 # ---------------------------------------------------------------------- catalogue
 
 def station_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery: days delivered, new, revised and won, and the mean revision of the mean."""
     return catalog.catalog_entries(tables.catalog_pages(spark, data_dir))
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of every landed catalogue page, with its page and position, fields as written."""
     return stations.parse_dates(station_catalog_scan(spark, data_dir)).select(
         "page_id", "pos", "valid_from", "valid_to")
 
 
 def coverage_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validity dates of every catalogue entry, taken as written in the first ten characters."""
     entries = stations.parse_dates(latest_entries(spark, data_dir))
     return stations.coverage_filter(entries).select("page_id", "pos", "id", "name", "valid_from", "valid_to")
 
 
 def dedupe_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-snapshot entries valid from before 1950 until after 2040."""
     covered = stations.coverage_filter(stations.parse_dates(latest_entries(spark, data_dir)))
     first = stations.dedupe_station_names(covered.select("page_no", "pos", "page_id", "id", "name"))
     return first.select("name", "page_id", "pos", "id")
 
 
 def exclude_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first covered entry of each exact name in document order."""
     kept = stations.exclude_stations(latest_entries(spark, data_dir))
     return stations.station_projection(kept).select("page_id", "pos", "id", "name")
 
 
 def station_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-snapshot entries without the stations known to have gaps (id 37)."""
     return stations.station_projection(latest_entries(spark, data_dir))
 
 
@@ -205,28 +228,34 @@ def clean_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-snapshot entries reduced to the eight station columns."""
     return clean_station_table(spark, data_dir).agg(F.count(F.lit(1)).alias("station_count"))
 
 
 # ---------------------------------------------------------------------- responses
 
 def payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of clean stations; zero means the catalogue must be loaded."""
     return responses.payload_decode(classified_responses(spark, data_dir))
 
 
 def cast_station_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station, timestamps and parameter map of each decodable landed response."""
     return responses.cast_station_id(classified_responses(spark, data_dir))
 
 
 def series_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station of each decoded response as text and as an integer (null when not one)."""
     return responses.series_unnest(responses.payload_decode(classified_responses(spark, data_dir)))
 
 
 def parameter_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per parameter code and array position of each decoded response."""
     return responses.parameter_columns(classified_responses(spark, data_dir))
 
 
 def failed_station_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three temperature arrays of each usable response as columns, one row per timestamp."""
     return responses.failed_responses(classified_responses(spark, data_dir))
 
 
@@ -242,108 +271,133 @@ def clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed response that cannot be loaded, with the first reason it fails."""
     return planning.load_run_report(classified_responses(spark, data_dir))
 
 
 def lookback_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date: requests, stations asked, good and failed responses, rows obtained."""
     return planning.lookback_range(tables.api_responses(spark, data_dir))
 
 
 # ----------------------------------------------------------------------- planning
 
 def request_plan(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The requested date range of each load run, 91,250 days back from its date."""
     return planning.request_plan(clean_station_table(spark, data_dir), as_of)
 
 
 def pending_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One yearly-history request per clean station."""
     loaded = planning.loaded_station_ids(measurements(spark, data_dir))
     return planning.pending_stations(clean_station_table(spark, data_dir), loaded)
 
 
 def pending_request_plan(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Clean stations that have no current measurement yet."""
     return planning.request_plan(pending_stations(spark, data_dir), as_of)
 
 
 # ------------------------------------------------------------------- view reports
 
 def station_trend_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One yearly-history request per pending station."""
     return station_view(spark, data_dir)
 
 
 def distinct_station_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-station-year view of clean stations, their summary and their yearly statistics."""
     return reports.distinct_station_deltas(station_view(spark, data_dir))
 
 
 def national_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (name, warming) pairs of the view."""
     return reports.national_average(reports.distinct_station_deltas(station_view(spark, data_dir)))
 
 
 def distinct_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean warming over the stations with data, rounded half to even."""
     return reports.distinct_stations(station_view(spark, data_dir))
 
 
 def name_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identity and position of the stations with data."""
     return reports.name_index(reports.distinct_stations(station_view(spark, data_dir)))
 
 
 def station_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station name to id lookup (largest id per name)."""
     return reports.station_headline(station_view(spark, data_dir))
 
 
 def station_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's baseline mean, recent mean and warming."""
     return reports.station_series(station_view(spark, data_dir))
 
 
 def station_slice(spark: SparkSession, data_dir: str, station_id: int = reports.FALLBACK_STATION_ID) -> DataFrame:
+    """Each station's years and rolling means as two aligned lists."""
     return reports.station_slice(station_view(spark, data_dir, [station_id]), station_id)
 
 
 def resolve_town(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All view rows of one station; only that station's measurements are read."""
     names = reports.name_index(reports.distinct_stations(station_view(spark, data_dir)))
     return reports.resolve_town(tables.town_requests(spark, data_dir), names)
 
 
 def station_detail(spark: SparkSession, data_dir: str, legacy_labels: bool = False) -> DataFrame:
+    """Each town request resolved to a station id by exact name, else the fallback station."""
     return detail_answers(spark, data_dir, legacy_labels)
 
 
 def trend_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each town request answered with period means, warming and the smoothed series."""
     return reports.trend_chart_series(detail_answers(spark, data_dir))
 
 
 def detail_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each detail answer as three aligned chart series per year."""
     return reports.detail_json(detail_answers(spark, data_dir))
 
 
 def warming_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each detail answer as a JSON document with nulls written out."""
     return warming_ranking_of(station_view(spark, data_dir))
 
 
 def town_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations ranked by warming, largest first, missing last."""
     return reports.town_directory(reports.distinct_stations(station_view(spark, data_dir)))
 
 
 def warming_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station names with coordinates in code-point order of name."""
     return reports.with_warming_band(warming_ranking(spark, data_dir))
 
 
 def warming_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ranked station's colour band: low below one degree, otherwise high."""
     return reports.with_warming_direction(reports.station_headline(station_view(spark, data_dir)))
 
 
 def temperature_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's direction: warming above zero, otherwise not warming."""
     return reports.temperature_labels(warming_ranking(spark, data_dir))
 
 
 def warming_list_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degree labels of each ranked station's warming."""
     return reports.warming_list_view(warming_ranking(spark, data_dir))
 
 
 def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked list as shown: position, name, warming, band and label."""
     return reports.ranking_json(warming_ranking(spark, data_dir))
 
 
 def overview_report(spark: SparkSession, data_dir: str, town: str = reports.DEFAULT_TOWN) -> DataFrame:
+    """The ranking as JSON records with missing warming written as null."""
     view = materialized_view(spark, data_dir)
     deltas = reports.distinct_station_deltas(view)
     return reports.overview_report(
