@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.llm import language, quality
+from thermograph.llm import chat, language, near_duplicates, quality, sharding
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +42,41 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.passes(F.col("ledger.failed")).alias("kept"),
         F.col("ledger.failed").alias("failed_rules"),
     )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """What a reader gets back from the formatted examples of each conversation."""
+    examples = chat.to_examples(turns)
+    said = F.when(F.col("complete"), chat.read_turns(F.col("formatted")))
+    read = examples.select(
+        "conv_id", "example", F.length("formatted").alias("chars"),
+        F.size(said).alias("n_turns"),
+        F.sha2(F.array_join(F.transform(said, lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), ""), 256)
+        .alias("turns_sha256"),
+        F.when(F.col("loss_length") > 0, chat.read_trainable(
+            F.col("formatted"), F.col("loss_start"), F.col("loss_length"))).otherwise("").alias("trainable"))
+    trained = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("example", "trainable"))),
+                                       lambda e: e.trainable), "")
+    return read.groupBy("conv_id").agg(
+        F.max("n_turns").cast("long").alias("n_turns"), F.max("turns_sha256").alias("turns_sha256"),
+        trained.alias("trained"), F.sum("chars").alias("formatted_chars"),
+    ).select(
+        "conv_id", "n_turns", "turns_sha256", F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """Every document's shard and slot, and the shard it would have with one shard more."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    placed = documents(spark, data_dir).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        sharding.placement(F.col("doc_id"), sharding.even_tree(shards))["shard"].alias("shard"),
+        sharding.placement(F.col("doc_id"), sharding.even_tree(shards + 1))["shard"].alias("grown_shard"))
+    return sharding.with_slots(placed, "shard", [F.xxhash64("doc_id"), F.col("doc_id")]).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at 85 % of three-word shingles in common."""
+    return near_duplicates.near_duplicates(documents(spark, data_dir), width=3, percent=85)
