@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.llm import chat, language, near_duplicates, quality, sharding
+from thermograph.llm import chat, language, near_duplicates, packing, quality, sharding
+from thermograph.llm.slots import with_slots
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +74,15 @@ def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 40) -> D
         F.lit("key").alias("law"),
         sharding.placement(F.col("doc_id"), sharding.even_tree(shards))["shard"].alias("shard"),
         sharding.placement(F.col("doc_id"), sharding.even_tree(shards + 1))["shard"].alias("grown_shard"))
-    return sharding.with_slots(placed, "shard", [F.xxhash64("doc_id"), F.col("doc_id")]).select(
+    return with_slots(placed, "shard", [F.xxhash64("doc_id"), F.col("doc_id")]).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, at 85 % of three-word shingles in common."""
     return near_duplicates.near_duplicates(documents(spark, data_dir), width=3, percent=85)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2,048 tokens."""
+    return packing.pack(documents(spark, data_dir), packing.default_ranks_path())

@@ -18,8 +18,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermograph.operators.ranking import with_row_index
-
 #: Region, rack and shard, each by name; a shard has a number and a weight above 0.
 Tree = Mapping[str, Mapping[str, Mapping[int, float]]]
 
@@ -54,19 +52,6 @@ def placement(key: Column, tree: Tree) -> Column:
         for region, racks in tree.items()])
 
 
-def with_slots(rows: DataFrame, shard: str, order: list[Column]) -> DataFrame:
-    """Add ``slot``: the place of each row within its shard, 0, 1, 2 and so on without gaps.
-
-    The rows are numbered over all shards by a distributed sort, which splits
-    a large shard over many tasks; the first number of each shard, one small
-    row per shard, is then taken off.
-    """
-    numbered = with_row_index(rows, [F.col(shard), *order], "slot")
-    firsts = numbered.groupBy(F.col(shard).alias("of shard")).agg(F.min("slot").alias("first slot"))
-    return numbered.join(F.broadcast(firsts), F.col(shard) == F.col("of shard")).withColumn(
-        "slot", F.col("slot") - F.col("first slot")).drop("of shard", "first slot")
-
-
 def write_shards(rows: DataFrame, shard: str, path: str) -> None:
     """Write each shard to a folder of its own below ``path``."""
     rows.write.partitionBy(shard).parquet(path)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in slices of about this many bytes, which bounds the memory of a task.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 SEPARATORS = (0x20, *range(0x09, 0x0E))
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -45,6 +45,14 @@ def _is_word_byte() -> np.ndarray:
     return inside
 
 
+def slice_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each slice of ``values``, one value per byte, from one running sum over all of them."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _running_powers(_BASE, len(values))[:-1], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * _running_powers(_BASE_INVERSE, len(values))[starts]
+    return mix(hashes + (ends - starts).astype(np.uint64))
+
+
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -83,10 +91,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(inside & (edge[:-1] | ~before))
     after = np.concatenate((inside[1:], [False])) if len(data) else inside
     ends = np.flatnonzero(inside & (edge[1:] | ~after)) + 1
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_byte_values()[data] * _running_powers(_BASE, len(data))[:-1], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _running_powers(_BASE_INVERSE, len(data))[starts]
-    return mix(hashes + (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
+    return slice_hashes(_byte_values()[data], starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
