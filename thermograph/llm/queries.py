@@ -7,10 +7,13 @@ Each function takes a session and a folder that holds the tables as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.llm import chat, language, near_duplicates, packing, quality, sharding
+from thermograph.llm import (
+    chat, language, line_duplicates, mixing, near_duplicates, packing, quality, sharding,
+)
+from thermograph.llm import personal_data as pii
 from thermograph.llm.slots import with_slots
 
 
@@ -86,3 +89,32 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2,048 tokens."""
     return packing.pack(documents(spark, data_dir), packing.default_ranks_path())
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data found in every document, as counts by kind and as spans."""
+    found = pii.find_personal_data(documents(spark, data_dir))
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s.kind == kind))
+
+    def listed(spans: str) -> Column:
+        order = F.transform(spans, lambda s: F.struct(
+            F.array_position(F.array(*map(F.lit, pii.KINDS)), s.kind).alias("rank"), s.start.alias("start"),
+            s.end.alias("end"), s.kind.alias("kind")))
+        return F.array_join(F.transform(F.sort_array(order), lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.withColumn("all", F.concat("base", "learnt")).select(
+        "doc_id",
+        *(counted(kind).cast("long").alias(f"n_{kind}") for kind in pii.KINDS),
+        F.sha2(listed("base"), 256).alias("base_sha256"), listed("all").alias("spans"))
+
+
+def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight in the training mix and whether it was drawn."""
+    return mixing.mix(documents(spark, data_dir)).select("doc_id", "source", "lang", "mix.*")
+
+
+def documents_without_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one of the corpus."""
+    return line_duplicates.without_duplicate_lines(documents(spark, data_dir))
