@@ -20,8 +20,8 @@ _PID = "_part"
 _IDX = "_row_in_part"
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add ``name``: 1 for the first row in ``order``, n for the last.
+def with_row_index(df: DataFrame, order: list[Column], name: str = "row_index") -> DataFrame:
+    """Add ``name``, a long: 0 for the first row in ``order``, n - 1 for the last.
 
     ``order`` must be a total order over the rows (add a unique tie-breaker),
     otherwise rows that tie get an arbitrary order among themselves.
@@ -45,6 +45,11 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     )
     return (
         tagged.join(F.broadcast(offsets), _PID)
-        .withColumn(name, (F.col("_offset") + F.col(_IDX) + 1).cast("int"))
+        .withColumn(name, F.col("_offset") + F.col(_IDX))
         .drop(_PID, _IDX, "_offset")
     )
+
+
+def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add ``name``, an integer: 1 for the first row in ``order``, n for the last."""
+    return with_row_index(df, order, name).withColumn(name, (F.col(name) + 1).cast("int"))
