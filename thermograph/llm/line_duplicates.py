@@ -43,11 +43,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     ).where(_has_words(F.col("content"), LEAST_WORDS)).select("doc_id", "line", _place(), "content")
 
 
-def _ends(line: Column) -> Column:
+def _ends(line: Column) -> list[Column]:
     """Hashes of a line's first and last words. One edit changes at most one of the two."""
     half = LEAST_WORDS_EDITED // 2
-    return F.array(F.xxhash64(F.lit("first"), F.substring_index(line, " ", half)),
-                   F.xxhash64(F.lit("last"), F.substring_index(line, " ", -half)))
+    long_enough = _has_words(line, LEAST_WORDS_EDITED)
+    return [F.when(long_enough, F.xxhash64(F.lit(end), F.substring_index(line, " ", count))).alias(end)
+            for end, count in (("opening", half), ("ending", -half))]
 
 
 def _halves(words: Column) -> Column:
@@ -143,11 +144,12 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     content = F.col("content")
     keyed = materialize(lines.select(
         "doc_id", "line", F.xxhash64(content).alias("line_hash"), F.xxhash64(F.lit("again"), content).alias("second_hash"),
-        F.when(_has_words(content, LEAST_WORDS_EDITED), _ends(content)).alias("ends")), "lines")
+        *_ends(content)), "lines")
     first = materialize(keyed.groupBy(*identity).agg(
-        F.min(_place()).alias("place"), F.first("ends").alias("ends"), F.count("*").alias("n")), "distinct-lines")
+        F.min(_place()).alias("place"), F.first("opening").alias("opening"), F.first("ending").alias("ending"),
+        F.count("*").alias("n")), "distinct-lines")
 
-    partnered = _sharing(first.where("ends IS NOT NULL"), "place", F.col("ends"))
+    partnered = _sharing(first.where("opening IS NOT NULL"), "place", F.array("opening", "ending"))
     candidates = with_row_index(
         lines.join(partnered, "place").select("place", F.split("content", " ").alias("words")), [F.col("place")],
         "number")

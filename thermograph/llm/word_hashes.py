@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in slices of about this many bytes, which bounds the memory of a task.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 SEPARATORS = (0x20, *range(0x09, 0x0E))
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -80,6 +80,8 @@ def utf8_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         last = min(max(last, first + 1), len(texts))
         yield data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
+    # Workers live on between batches; what Arrow has freed goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
