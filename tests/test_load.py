@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from builders import LISTED, catalog_pages, payload, responses, station, ts
+from pyspark.sql import functions as F
 from thermograph.operators import planning
 from thermograph.plans.load import run_load
 from thermograph.plans.store import KeyViolation, TrendStore
@@ -128,3 +129,12 @@ def test_fetch_and_load_asks_only_for_pending_stations(spark, scratch_dir):
                    as_of=dt.date(2026, 6, 21), concurrency=2)
     second = spark.read.parquet(os.path.join(scratch_dir, "landed-2"))
     assert [r["station_id"] for r in second.collect()] == [2]
+
+    # A refresh asks for every station again, also on a filled store; stations whose answer fails keep their rows.
+    before = {r["id"]: r["n"] for r in store.table("measurements").groupBy("id").agg(F.count("*").alias("n")).collect()}
+    fetch_and_load(store, entries(spark), lambda params: (503, "down"), os.path.join(scratch_dir, "landed-3"),
+                   refresh=True)
+    after = {r["id"]: r["n"] for r in store.table("measurements").groupBy("id").agg(F.count("*").alias("n")).collect()}
+    assert after == before and before
+    fetch_and_load(store, entries(spark), transport, os.path.join(scratch_dir, "landed-4"), refresh=True)
+    assert store.table("measurements").count() > 0

@@ -47,6 +47,8 @@ def test_all_means_missing_is_good_but_empty(spark):
     (503, '{"detail": "upstream unavailable"}', "http_status"),
     (200, '<html><body>oops</body></html>', "bad_json"),
     (200, payload(105, STAMPS, PARAMS)[:40], "bad_json"),
+    (200, payload(105, STAMPS, PARAMS).replace('"', "'"), "bad_json"),
+    (200, payload(105, STAMPS, PARAMS).replace("8.5", "NaN"), "bad_json"),
     (200, None, "bad_json"),
     (200, '{"timestamps": [], "features": []}', "no_features"),
     (200, payload("abc", STAMPS, PARAMS), "bad_station"),

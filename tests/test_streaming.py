@@ -7,11 +7,13 @@ import shutil
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from compare import compare_rows
 from thermograph.plans import jobs
 from thermograph.sources import observations, responses, tables
-from thermograph.streaming import daily, detail, ingest
+from thermograph.sources.observations import current_readings
+from thermograph.streaming import daily, detail, ingest, upsert
 
 
 def split_into_files(source: str, landing: str, name: str, parts: int, order_by: str, reverse: bool):
@@ -90,3 +92,31 @@ def test_streamed_requests_are_answered_once(spark, data_root, scratch_dir):
     expected = jobs.station_detail(spark, data_dir).collect()
     assert len({r["request_id"] for r in got}) == len(got)
     assert not compare_rows(got, expected, slack=0.0)
+
+
+def test_a_table_stored_as_a_folder_is_streamed_whole(spark, data_root, scratch_dir):
+    table = tables.observations(spark, os.path.join(data_root, "sf0.001"))
+    table.repartition(3).write.parquet(os.path.join(scratch_dir, "observations.parquet"))
+    table.limit(5).write.parquet(os.path.join(scratch_dir, "observations_old.parquet"))
+    assert daily.streaming_daily_upsert(spark, scratch_dir, restarts=0).count() == current_readings(table).count()
+
+
+def test_a_batch_stopped_while_replacing_partitions_is_finished_from_its_staged_copy(spark, scratch_dir):
+    schema = T.StructType([T.StructField("k", T.LongType())])
+    path = os.path.join(scratch_dir, "table")
+
+    def rows(*keys):
+        return spark.createDataFrame([(k, k % 2) for k in keys], "k long, part int")
+
+    upsert.upsert_partitions(spark, path, schema, rows(1, 2, 3), lambda r: r.distinct(), "first")
+    # What the stopped batch left: its complete staged copy, and a partition already deleted from the table.
+    staged = os.path.join(scratch_dir, "_staging", "table-second")
+    rows(1, 3, 5).write.partitionBy("part").parquet(staged)
+    rows(2).write.mode("overwrite").partitionBy("part").parquet(path)
+    upsert.upsert_partitions(spark, path, schema, rows(5), lambda r: r.distinct(), "second")
+    assert sorted(r["k"] for r in upsert.read_table(spark, path, schema).collect()) == [1, 2, 3, 5]
+
+
+def test_a_table_keeps_the_bucket_count_it_was_made_with(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    assert [upsert.stored_buckets(spark, path, n) for n in (4, 9)] == [4, 4]

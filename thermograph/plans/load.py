@@ -118,22 +118,19 @@ def fetch_and_load(store: TrendStore, catalog_entries: DataFrame, transport, lan
     otherwise the pending ones), fetches them ``concurrency`` at a time
     through ``transport``, appends the answers to ``landing_path`` once and
     loads them with ``run_load``. The catalogue is stored first when the
-    store is empty, so that the pending stations can be found.
+    store is empty, so that the pending stations can be found. The requests
+    are settled before the load replaces any table that they come from.
     """
     store.ensure_tables()
-    if refresh or store.is_empty("stations"):
-        clean = stations.clean_stations(catalog_entries)
-        if refresh:
-            store.replace_table("stations", clean, schemas.STATIONS)
-        else:
-            store.append_stations(clean)
-    station_table = store.table("stations")
+    clean = stations.clean_stations(catalog_entries)
     if refresh:
-        targets = station_table.select("id")
+        targets = clean.select("id")
     else:
+        if store.is_empty("stations"):
+            store.append_stations(clean)
         targets = planning.pending_stations(
-            station_table, planning.loaded_station_ids(store.table("measurements")))
-    requests = planning.request_plan(targets, as_of)
+            store.table("stations"), planning.loaded_station_ids(store.table("measurements")))
+    requests = materialize(planning.request_plan(targets, as_of), "requests")
     landed = fetch.land_responses(fetch.fetch_payloads(requests, transport, concurrency), landing_path)
     run = landed.join(requests.select(F.col("station_ids").cast("long").alias("_sid")),
                       landed["station_id"] == F.col("_sid"), "left_semi")

@@ -79,6 +79,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a folder, on any file system Spark can reach."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created earlier in the same run (staging copies only)."""
     fs, hpath = _fs_path(spark, path)
@@ -102,4 +108,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_dir(spark, purpose)
     df.write.parquet(path)
+    # The copy serves this session only; it goes when the session's JVM ends.
+    fs, hpath = _fs_path(spark, path)
+    fs.deleteOnExit(hpath)
     return spark.read.schema(df.schema).parquet(path)

@@ -59,7 +59,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     for a good response).
     """
     doc = F.from_json("body", schemas.PAYLOAD_BODY,
-                      {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD, "mode": "PERMISSIVE"})
+                      {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD, "mode": "PERMISSIVE",
+                       "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     parsed = unique_responses(responses).withColumn("doc", doc)
 
     features = F.col("doc.features")

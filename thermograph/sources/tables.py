@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from thermograph import schemas
+from thermograph.session import is_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,14 +26,17 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_landed(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one landed table as a stream of new files, with its explicit schema.
 
-    The stream watches ``data_dir`` for files named like the table, so a
-    table landed as one file or as many files arriving over time reads the
-    same way.
+    A table stored as a folder, as Spark writes it, is watched for new part
+    files. Otherwise the stream watches ``data_dir`` for the table's own file
+    and for numbered ones (``<table>-000.parquet``) that arrive over time.
     """
-    reader = spark.readStream.schema(schemas.LANDED[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schemas.LANDED[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}{{.parquet,-[0-9]*.parquet}}").parquet(data_dir)
 
 
 def catalog_pages(spark: SparkSession, data_dir: str) -> DataFrame:

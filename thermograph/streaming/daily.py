@@ -26,7 +26,9 @@ from thermograph import schemas
 from thermograph.session import fresh_dir, path_bytes
 from thermograph.sources import tables
 from thermograph.sources.observations import READING_COLUMNS, current_readings
-from thermograph.streaming.upsert import PART, bucket_of, read_table, upsert_partitions
+from thermograph.streaming.upsert import (
+    PART, batch_name, bucket_of, read_table, stored_buckets, upsert_partitions,
+)
 
 READINGS_SCHEMA = schemas.OBSERVATIONS
 
@@ -34,16 +36,19 @@ READINGS_SCHEMA = schemas.OBSERVATIONS
 # Decades a daily feed spans (1770s to 2020s), and the partition size aimed at.
 FEED_DECADES = 26
 TARGET_PARTITION_BYTES = 1 << 30
+# Partition numbers are decade * MOST_BUCKETS + bucket.
+MOST_BUCKETS = 100_000
 
 
 def buckets_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     """Station buckets so that one (decade, bucket) partition holds about ``target_bytes``."""
-    return max(1, -(-input_bytes // (FEED_DECADES * target_bytes)))
+    return min(max(1, -(-input_bytes // (FEED_DECADES * target_bytes))), MOST_BUCKETS)
 
 
 def _with_part(df: DataFrame, buckets: int) -> DataFrame:
     decade = F.floor(F.year("date") / 10).cast("int")
-    return df.withColumn(PART, decade * F.lit(1000) + bucket_of("station_id", buckets=buckets))
+    # By station and year, so that one station's long record is spread over the buckets.
+    return df.withColumn(PART, decade * F.lit(MOST_BUCKETS) + bucket_of("station_id", F.year("date"), buckets=buckets))
 
 
 def _latest_per_day(rows: DataFrame) -> DataFrame:
@@ -59,12 +64,13 @@ def upsert_deliveries(spark: SparkSession, table_path: str, batch: DataFrame, ba
         return _with_part(_latest_per_day(rows), buckets)
 
     keys = _with_part(batch.select("station_id", "date"), buckets)
-    upsert_partitions(spark, table_path, READINGS_SCHEMA, winners, resolve, f"batch-{batch_id}", keys)
+    upsert_partitions(spark, table_path, READINGS_SCHEMA, winners, resolve, batch_name(spark, batch_id), keys)
 
 
 def start_daily_upsert(spark: SparkSession, source: DataFrame, table_path: str, checkpoint: str,
                        buckets: int = 8, available_now: bool = True):
     """Start the streaming merge of ``source`` (a stream of observation rows) into ``table_path``."""
+    buckets = stored_buckets(spark, table_path, buckets)
     writer = (
         source.writeStream
         .foreachBatch(lambda df, batch_id: upsert_deliveries(spark, table_path, df, batch_id, buckets))

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from thermograph.session import fresh_dir
 from thermograph.sources import responses, tables
-from thermograph.streaming.upsert import PART, bucket_of, read_table, upsert_partitions
+from thermograph.streaming.upsert import PART, batch_name, bucket_of, read_table, upsert_partitions
 
 INGESTED_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
@@ -60,7 +60,7 @@ def ingest_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
             return _earliest_response_rows(deduped)
 
         upsert_partitions(spark, os.path.join(root, "measurements"), INGESTED_SCHEMA, updates, resolve,
-                          f"batch-{batch_id}")
+                          batch_name(spark, batch_id))
     finally:
         classified.unpersist()
 
