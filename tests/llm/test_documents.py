@@ -119,13 +119,14 @@ def test_packing_places_every_token_once(docs, no_docs, corpus):
     assert packing.pack(no_docs, packing.default_ranks_path()).count() == 0
 
 
-def test_patterns_need_few_more_sequences_than_any_packing_must():
-    demand = np.random.default_rng(3).integers(0, 500, 64)
+def test_patterns_come_close_to_a_known_perfect_packing():
+    # 5,000 whole sequences of size 64, each cut at random: no packing of the pieces needs fewer.
+    rng = np.random.default_rng(3)
+    cuts = [np.diff([0, *sorted(rng.choice(np.arange(1, 64), rng.integers(1, 6), replace=False)), 64]) for _ in range(5000)]
+    demand = np.bincount(np.concatenate(cuts), minlength=65)[1:]
     plan = packing.choose_patterns(demand)
     assert (sum(count * pattern for count, pattern in plan) == demand).all()
-    # No packing fills more than all of a sequence, or puts two pieces of over half its length into one.
-    least = max((demand * np.arange(1, 65)).sum() / 64, demand[32:].sum())
-    assert sum(count for count, _ in plan) <= least * 1.02 + 1
+    assert 5000 <= sum(count for count, _ in plan) <= 5050
 
 
 def test_raking_meets_all_margins():
