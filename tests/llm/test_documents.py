@@ -85,6 +85,22 @@ def test_near_duplicates_match_all_pairs(docs, no_docs, corpus):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_chains_through_crowded_buckets_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 1)
+    # Made-up texts around one shared passage: only neighbours in a chain are similar enough to be linked.
+    passage = " ".join(f"p{k}" for k in range(320))
+    chains = [[f"{passage} " + " ".join(f"{name}{k}" for k in range(at * 25, at * 25 + 80)) for at in range(30)]
+              for name in "uv"]
+    for chain in chains:
+        sets = [shingles(text, 3) for text in chain]
+        assert all((100 * len(a & b) >= 85 * len(a | b)) == (j == i + 1)
+                   for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2))
+    ids = np.random.default_rng(5).permutation(60).reshape(2, 30).tolist()
+    rows = [(key, text) for keys, chain in zip(ids, chains) for key, text in zip(keys, chain)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=3, percent=85)
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {key: min(keys) for keys in ids for key in keys}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 30)] + [(50, 40)], "a long, b long")
     got = {r["node"]: r["component"] for r in components.connected_components(links).collect()}

@@ -10,8 +10,11 @@ are confirmed on their full shingle sets.
 Documents with equal sets are joined by a digest first, so a group of copies,
 however large, takes part as one document. In a bucket of candidates each one
 is compared with the most central (the one that shares most buckets), and in
-small buckets also with all others. So work grows with the number of
-documents and not with the square of a group's size.
+small buckets also with all others. Links that this misses can only join two
+different groups of a crowded bucket, so a second pass compares, where two
+bands agree, the documents outside the largest group with all those of other
+groups. Work grows with the number of documents and not with the square of a
+group's size.
 """
 
 from __future__ import annotations
@@ -97,13 +100,22 @@ def shingle_set(text: str, width: int) -> Column:
     return shingle(text)
 
 
-def candidate_pairs(signatures: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents that agree in a band, from (id, registers)."""
+def shared_buckets(signatures: DataFrame) -> DataFrame:
+    """Which documents agree in which band: (id, bucket, size), from (id, registers)."""
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
                        lambda k: F.xxhash64(k, F.slice("registers", k * BAND_ROWS + 1, BAND_ROWS)))
     members = signatures.select("id", F.explode(band).alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(members.join(sizes, "bucket"), "buckets")
+    return materialize(members.join(sizes, "bucket").select("id", "bucket", "size"), "buckets")
+
+
+def _ordered_pairs(rows: DataFrame) -> DataFrame:
+    return rows.where("id <> other").select(
+        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b): each document with its buckets' most central ones, and all pairs of small buckets."""
     centrality = shared.groupBy("id").agg(F.sum("size").alias("centrality"))
     centres = shared.join(centrality, "id").groupBy("bucket").agg(
         F.max_by("id", F.struct("centrality", -F.col("id"))).alias("other"))
@@ -112,8 +124,34 @@ def candidate_pairs(signatures: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("id")).alias("ids"))
     among_all = together.select("ids", F.posexplode("ids").alias("at", "id")).select(
         "id", F.explode(F.slice("ids", F.col("at") + 2, SMALL_BUCKET)).alias("other"))
-    return to_centre.union(among_all).where("id <> other").select(
-        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    return _ordered_pairs(to_centre.union(among_all))
+
+
+def _of_several_groups(members: DataFrame, key: str) -> DataFrame:
+    """The members (id, component, key) of keys that hold more than one component, with the largest as ``main``."""
+    groups = members.groupBy(key, "component").agg(F.count("*").alias("n")).groupBy(key).agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"))
+    return members.join(groups.where("groups > 1").drop("groups"), key)
+
+
+def pairs_across_groups(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs (a, b) of crowded buckets that are not yet in one component (id, component).
+
+    Both documents must agree in two bands, which pairs of similarity 0.85
+    fail once in a hundred thousand times. Members of a key's largest
+    component are not compared with each other.
+    """
+    crowded = shared.where(F.col("size") > SMALL_BUCKET).join(components, "id", "left").select(
+        "id", "bucket", F.coalesce("component", "id").alias("component"))
+    buckets = _of_several_groups(crowded, "bucket").groupBy("id", "component").agg(
+        F.sort_array(F.collect_set("bucket")).alias("buckets"))
+    keys = buckets.select("id", "component", "buckets", F.posexplode("buckets").alias("at", "one")).select(
+        "id", "component", "one", F.explode(F.slice("buckets", F.col("at") + 2, BANDS)).alias("two"),
+    ).select("id", "component", F.xxhash64("one", "two").alias("key"))
+    members = materialize(_of_several_groups(keys, "key"), "crowded")
+    outside = members.where("component <> main").select("key", "id", "component")
+    others = members.select("key", F.col("id").alias("other"), F.col("component").alias("other_component"))
+    return _ordered_pairs(outside.join(others, "key").where("component <> other_component"))
 
 
 def _similar_by_registers(percent: int) -> Column:
@@ -135,6 +173,23 @@ def _similar_by_registers(percent: int) -> Column:
     return close & lengths
 
 
+def confirmed_links(candidates: DataFrame, named: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The candidate pairs (a, b) whose full shingle sets are similar enough."""
+    left = named.select(F.col("id").alias("a"), "registers", "n_shingles")
+    right = named.select(F.col("id").alias("b"), F.col("registers").alias("other_registers"),
+                         F.col("n_shingles").alias("other_n_shingles"))
+    pairs = materialize(
+        candidates.join(left, "a").join(right, "b").where(_similar_by_registers(percent)).select("a", "b"), "pairs")
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    sets = materialize(
+        texts.join(wanted, "doc_id").select(F.col("doc_id").alias("id"), shingle_set("text", width).alias("set")),
+        "shingle-sets")
+    shared = F.size(F.array_intersect("set", "other_set"))
+    return pairs.join(sets.withColumnRenamed("id", "a"), "a").join(
+        sets.select(F.col("id").alias("b"), F.col("set").alias("other_set")), "b",
+    ).where(100 * shared >= percent * (F.size("set") + F.size("other_set") - shared)).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets have a similarity of ``percent`` or more.
 
@@ -153,23 +208,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .agg(F.min("doc_id").alias("id"), F.first("registers").alias("registers")), "distinct-sets")
     named = distinct.where("id IS NOT NULL").dropDuplicates(["id"])
 
-    left = named.select(F.col("id").alias("a"), "registers", "n_shingles")
-    right = named.select(F.col("id").alias("b"), F.col("registers").alias("other_registers"),
-                         F.col("n_shingles").alias("other_n_shingles"))
-    pairs = materialize(
-        candidate_pairs(named.select("id", "registers")).join(left, "a").join(right, "b")
-        .where(_similar_by_registers(percent)).select("a", "b"), "pairs")
-
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = materialize(
-        texts.join(wanted, "doc_id").select(F.col("doc_id").alias("id"), shingle_set("text", width).alias("set")),
-        "shingle-sets")
-    shared = F.size(F.array_intersect("set", "other_set"))
-    links = pairs.join(sets.withColumnRenamed("id", "a"), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("set").alias("other_set")), "b",
-    ).where(100 * shared >= percent * (F.size("set") + F.size("other_set") - shared)).select("a", "b")
+    shared = shared_buckets(named.select("id", "registers"))
+    links = confirmed_links(candidate_pairs(shared), named, texts, width, percent)
+    component = materialize(
+        connected_components(links).select(F.col("node").alias("id"), "component"), "components")
+
+    across = materialize(pairs_across_groups(shared, component), "pairs-across")
+    if not across.isEmpty():
+        names = named.select("id").join(component, "id", "left").select(
+            "id", F.coalesce("component", "id").alias("component"))
+        bridges = confirmed_links(across, named, texts, width, percent).join(
+            names.select(F.col("id").alias("a"), F.col("component").alias("low")), "a").join(
+            names.select(F.col("id").alias("b"), F.col("component").alias("high")), "b")
+        joined = connected_components(bridges.select(F.col("low").alias("a"), F.col("high").alias("b")))
+        component = names.join(joined.select(F.col("node").alias("component"), F.col("component").alias("lowest")),
+                               "component", "left").select("id", F.coalesce("lowest", "component").alias("component"))
 
-    component = connected_components(links).select(F.col("node").alias("id"), "component")
     classes = distinct.join(component, "id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "id").alias("component"))
     return signed.select("doc_id", "n_shingles", "digest").join(
