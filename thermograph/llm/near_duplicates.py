@@ -39,6 +39,8 @@ MANTISSA_BITS = 9
 BAND_ROWS, BANDS = 5, 25
 #: Buckets of up to so many documents compare all of them with each other.
 SMALL_BUCKET = 10
+#: Size of the bitmap of wanted documents: 8 MB.
+FILTER_BITS = 1 << 26
 
 SIGNATURE = "n_shingles bigint, digest array<bigint>, registers array<smallint>"
 
@@ -173,6 +175,22 @@ def _similar_by_registers(percent: int) -> Column:
     return close & lengths
 
 
+def rows_likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few others, found without shuffling the rows.
+
+    The wanted keys set bits of a bitmap of fixed size, which is small enough
+    to broadcast for any number of keys.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bitmap = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(place) == F.col("part")).where(
+        F.get(F.array(*(byte.bitwiseAND(1 << k) for k in range(8))), (bit % 8).cast("int")) != 0,
+    ).select(*rows.columns)
+
+
 def confirmed_links(candidates: DataFrame, named: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The candidate pairs (a, b) whose full shingle sets are similar enough."""
     left = named.select(F.col("id").alias("a"), "registers", "n_shingles")
@@ -182,7 +200,7 @@ def confirmed_links(candidates: DataFrame, named: DataFrame, texts: DataFrame, w
         candidates.join(left, "a").join(right, "b").where(_similar_by_registers(percent)).select("a", "b"), "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = materialize(
-        texts.join(wanted, "doc_id").select(F.col("doc_id").alias("id"), shingle_set("text", width).alias("set")),
+        rows_likely_in(texts, wanted, "doc_id").join(wanted, "doc_id").select(F.col("doc_id").alias("id"), shingle_set("text", width).alias("set")),
         "shingle-sets")
     shared = F.size(F.array_intersect("set", "other_set"))
     return pairs.join(sets.withColumnRenamed("id", "a"), "a").join(
