@@ -101,6 +101,15 @@ def test_chains_through_crowded_buckets_stay_whole(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {key: min(keys) for keys in ids for key in keys}
 
 
+def test_parity_bitmaps_never_overstate_a_difference():
+    rng = np.random.default_rng(7)
+    for size in (0, 1, 50, 5000):
+        hashes = np.unique(rng.integers(0, 2**64, size + size // 4 + 1, dtype=np.uint64))
+        one, other = hashes[:size], hashes[size // 4:]
+        bits = np.bitwise_count(near_duplicates.parity(one).view(np.uint64) ^ near_duplicates.parity(other).view(np.uint64))
+        assert 0 < bits.sum() <= len(np.setxor1d(one, other))
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 30)] + [(50, 40)], "a long, b long")
     got = {r["node"]: r["component"] for r in components.connected_components(links).collect()}

@@ -4,17 +4,19 @@ A document's word shingles are hashed and dealt to buckets. A register keeps,
 of the lowest hash in its bucket, only the number of leading zeros and a few
 of the bits that follow, so a signature takes two bytes a register. Documents
 that agree in a band of registers are candidates; an estimate from all
-registers, corrected for agreement by chance, drops most false ones; the rest
-are confirmed on their full shingle sets.
+registers, corrected for agreement by chance, and a bitmap that bounds how
+much two sets differ drop most false ones; the rest are confirmed on their
+full shingle sets.
 
 Documents with equal sets are joined by a digest first, so a group of copies,
 however large, takes part as one document. In a bucket of candidates each one
 is compared with the most central (the one that shares most buckets), and in
 small buckets also with all others. Links that this misses can only join two
-different groups of a crowded bucket, so a second pass compares, where two
-bands agree, the documents outside the largest group with all those of other
-groups. Work grows with the number of documents and not with the square of a
-group's size.
+different groups of a crowded bucket, so a second pass compares the documents
+outside the largest group with all those of other groups, in blocks. Linked
+copies are not compared again, however many they are. Only documents that
+crowd together without being linked, such as versions of one text that are a
+little too different, cost comparisons with the square of their number.
 """
 
 from __future__ import annotations
@@ -39,10 +41,17 @@ MANTISSA_BITS = 9
 BAND_ROWS, BANDS = 5, 25
 #: Buckets of up to so many documents compare all of them with each other.
 SMALL_BUCKET = 10
+#: Crowded buckets are compared in blocks of about so many documents, each a task's share.
+BLOCK = 2000
 #: Size of the bitmap of wanted documents: 8 MB.
 FILTER_BITS = 1 << 26
 
-SIGNATURE = "n_shingles bigint, digest array<bigint>, registers array<smallint>"
+#: Bits of the parity sketch.
+PARITY_BITS = 2048
+
+SIGNATURE = "n_shingles bigint, digest array<bigint>, registers array<smallint>, parity array<bigint>"
+#: What is needed of a document to judge a pair.
+SKETCHES = ("registers", "parity", "n_shingles")
 
 
 @cache
@@ -68,23 +77,35 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return values
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap that tells for each remainder of the hashes whether an odd number of them has it.
+
+    Where two bitmaps differ, so do the sets: these bits never outnumber the shingles that only one set has.
+    """
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def signature(text: str, width: int) -> Column:
-    """A text's number of distinct shingles, a digest of their set, and its registers."""
+    """A text's number of distinct shingles, a digest of their set, its registers and its parity bitmap."""
 
     @F.arrow_udf(SIGNATURE)
     def sign(texts: pa.Array) -> pa.Array:
-        counts, digests, signatures = [], [], []
+        counts, digests, signatures, parities = [], [], [], []
         for shingles in shingle_sets(texts, width):
             counts.append(len(shingles))
             digests.append([shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)])
             signatures.append(registers(shingles))
+            parities.append(parity(shingles))
         return pa.StructArray.from_arrays([
             pa.array(counts, pa.int64()),
             pa.FixedSizeListArray.from_arrays(
                 np.array(digests, dtype=np.uint64).view(np.int64).ravel(), 2).cast(pa.list_(pa.int64())),
             pa.FixedSizeListArray.from_arrays(np.concatenate(signatures) if signatures else np.zeros(0, np.int16),
                                               REGISTERS).cast(pa.list_(pa.int16())),
-        ], names=["n_shingles", "digest", "registers"])
+            pa.FixedSizeListArray.from_arrays(np.concatenate(parities) if parities else np.zeros(0, np.int64),
+                                              PARITY_BITS // 64).cast(pa.list_(pa.int64())),
+        ], names=["n_shingles", "digest", "registers", "parity"])
 
     return sign(text)
 
@@ -129,37 +150,11 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
     return _ordered_pairs(to_centre.union(among_all))
 
 
-def _of_several_groups(members: DataFrame, key: str) -> DataFrame:
-    """The members (id, component, key) of keys that hold more than one component, with the largest as ``main``."""
-    groups = members.groupBy(key, "component").agg(F.count("*").alias("n")).groupBy(key).agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"))
-    return members.join(groups.where("groups > 1").drop("groups"), key)
-
-
-def pairs_across_groups(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs (a, b) of crowded buckets that are not yet in one component (id, component).
-
-    Both documents must agree in two bands, which pairs of similarity 0.85
-    fail once in a hundred thousand times. Members of a key's largest
-    component are not compared with each other.
-    """
-    crowded = shared.where(F.col("size") > SMALL_BUCKET).join(components, "id", "left").select(
-        "id", "bucket", F.coalesce("component", "id").alias("component"))
-    buckets = _of_several_groups(crowded, "bucket").groupBy("id", "component").agg(
-        F.sort_array(F.collect_set("bucket")).alias("buckets"))
-    keys = buckets.select("id", "component", "buckets", F.posexplode("buckets").alias("at", "one")).select(
-        "id", "component", "one", F.explode(F.slice("buckets", F.col("at") + 2, BANDS)).alias("two"),
-    ).select("id", "component", F.xxhash64("one", "two").alias("key"))
-    members = materialize(_of_several_groups(keys, "key"), "crowded")
-    outside = members.where("component <> main").select("key", "id", "component")
-    others = members.select("key", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    return _ordered_pairs(outside.join(others, "key").where("component <> other_component"))
+def _similar_by_sketches(percent: int) -> Column:
+    """Whether two signatures (SKETCHES and other_ likewise) may belong to similar documents.
 
-
-def _similar_by_registers(percent: int) -> Column:
-    """Whether two signatures (registers, n_shingles and other_ likewise) may belong to similar documents.
-
-    Registers that agree by chance, whose number follows from the two sets'
+    The parity bitmaps rule out most others and never a true pair. In very
+    long texts they say little, and the registers decide. Registers that agree by chance, whose number follows from the two sets'
     sizes, are taken off. The margin is five standard errors, so that next to
     no true pair is lost.
     """
@@ -172,7 +167,39 @@ def _similar_by_registers(percent: int) -> Column:
     seen = F.least(F.lit(REGISTERS), F.col("n_shingles"), F.col("other_n_shingles"))
     close = estimate >= wanted - 5 * F.sqrt(F.lit(wanted * (1 - wanted)) / seen)
     lengths = 100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles")
-    return close & lengths
+    differing = F.aggregate(F.zip_with("parity", "other_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, bits: total + bits)
+    few_differ = (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles") + F.col("other_n_shingles"))
+    return lengths & few_differ & close
+
+
+def pairs_across_groups(shared: DataFrame, named: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs (a, b) of crowded buckets that are not yet in one component (id, component).
+
+    In each bucket the members outside its largest component are compared
+    with those of all other components. A pair is judged by its sketches in
+    the first bucket that both share and nowhere else, so only likely pairs
+    leave the join, each once.
+    """
+    crowded = shared.where(F.col("size") > SMALL_BUCKET).join(components, "id", "left").select(
+        "id", "bucket", F.coalesce("component", "id").alias("component"))
+    groups = crowded.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"),
+        (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0")
+    mixed = materialize(
+        crowded.join(groups, "bucket").withColumn("parts", (F.col("outside") / BLOCK).cast("long") + 1), "crowded")
+    judged = mixed.groupBy("id").agg(F.collect_set("bucket").alias("buckets")).join(
+        named.select("id", *SKETCHES), "id")
+    members = mixed.join(judged, "id")
+    outside = members.where("component <> main").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    others = members.select(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+        *(F.col(name).alias(f"other_{name}") for name in ("id", "component", "buckets", *SKETCHES)))
+    once = (F.col("other_component") == F.col("main")) | (F.col("id") < F.col("other_id"))
+    first = F.array_min(F.array_intersect("buckets", "other_buckets")) == F.col("bucket")
+    return outside.join(others, ["bucket", "part"]).where(
+        (F.col("component") != F.col("other_component")) & once & first & _similar_by_sketches(percent),
+    ).select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
 
 
 def rows_likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -191,16 +218,19 @@ def rows_likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     ).select(*rows.columns)
 
 
-def confirmed_links(candidates: DataFrame, named: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The candidate pairs (a, b) whose full shingle sets are similar enough."""
-    left = named.select(F.col("id").alias("a"), "registers", "n_shingles")
-    right = named.select(F.col("id").alias("b"), F.col("registers").alias("other_registers"),
-                         F.col("n_shingles").alias("other_n_shingles"))
-    pairs = materialize(
-        candidates.join(left, "a").join(right, "b").where(_similar_by_registers(percent)).select("a", "b"), "pairs")
+def likely_pairs(candidates: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+    """The candidate pairs (a, b) that may be similar by their sketches."""
+    left = named.select(F.col("id").alias("a"), *SKETCHES)
+    right = named.select(F.col("id").alias("b"), *(F.col(name).alias(f"other_{name}") for name in SKETCHES))
+    return candidates.join(left, "a").join(right, "b").where(_similar_by_sketches(percent)).select("a", "b")
+
+
+def confirmed_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = materialize(
-        rows_likely_in(texts, wanted, "doc_id").join(wanted, "doc_id").select(F.col("doc_id").alias("id"), shingle_set("text", width).alias("set")),
+        rows_likely_in(texts, wanted, "doc_id").join(wanted, "doc_id").select(
+            F.col("doc_id").alias("id"), shingle_set("text", width).alias("set")),
         "shingle-sets")
     shared = F.size(F.array_intersect("set", "other_set"))
     return pairs.join(sets.withColumnRenamed("id", "a"), "a").join(
@@ -223,19 +253,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         texts.select("doc_id", signature("text", width).alias("s")).select("doc_id", "s.*"), "signatures")
     distinct = materialize(
         signed.where("n_shingles > 0").groupBy("digest", "n_shingles")
-        .agg(F.min("doc_id").alias("id"), F.first("registers").alias("registers")), "distinct-sets")
+        .agg(F.min("doc_id").alias("id"), F.first("registers").alias("registers"),
+             F.first("parity").alias("parity")), "distinct-sets")
     named = distinct.where("id IS NOT NULL").dropDuplicates(["id"])
 
     shared = shared_buckets(named.select("id", "registers"))
-    links = confirmed_links(candidate_pairs(shared), named, texts, width, percent)
+    pairs = materialize(likely_pairs(candidate_pairs(shared), named, percent), "pairs")
+    links = confirmed_links(pairs, texts, width, percent)
     component = materialize(
         connected_components(links).select(F.col("node").alias("id"), "component"), "components")
 
-    across = materialize(pairs_across_groups(shared, component), "pairs-across")
+    across = materialize(pairs_across_groups(shared, named, component, percent), "pairs-across")
     if not across.isEmpty():
         names = named.select("id").join(component, "id", "left").select(
             "id", F.coalesce("component", "id").alias("component"))
-        bridges = confirmed_links(across, named, texts, width, percent).join(
+        bridges = confirmed_links(across, texts, width, percent).join(
             names.select(F.col("id").alias("a"), F.col("component").alias("low")), "a").join(
             names.select(F.col("id").alias("b"), F.col("component").alias("high")), "b")
         joined = connected_components(bridges.select(F.col("low").alias("a"), F.col("high").alias("b")))
