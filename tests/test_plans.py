@@ -40,3 +40,9 @@ def test_requests_are_shuffled_once_and_the_fallback_is_broadcast(spark, data_ro
     plan = plan_of(answers)
     assert len(re.findall(r"Exchange hashpartitioning\(town#", plan)) <= 1
     assert "BroadcastHashJoin" in plan
+
+
+def test_no_shuffle_of_the_run_report_carries_response_bodies(spark, data_root, capsys):
+    jobs.load_run_report(spark, os.path.join(data_root, "sf0.001")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\bbody#|\bdoc#|_data#", columns) for columns in shuffled)

@@ -61,8 +61,8 @@ def _winning_rows(classified: DataFrame, station_ids: DataFrame, latest: bool) -
     pick = F.max if latest else F.min
     winners = eligible.groupBy("station_id").agg(
         pick(F.struct("requested_at", "fetch_id")).alias("_w")).select(F.col("_w.fetch_id").alias("_fid"))
-    rows = responses.measurement_rows(classified)
-    return rows.join(winners, rows["fetch_id"] == winners["_fid"], "left_semi")
+    chosen = classified.join(winners, classified["fetch_id"] == winners["_fid"], "left_semi")
+    return responses.measurement_rows(chosen)
 
 
 def run_load(store: TrendStore, catalog_entries: DataFrame, landed_responses: DataFrame,

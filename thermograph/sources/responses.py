@@ -35,11 +35,13 @@ FAILURE_REASONS = (
 )
 
 
-def unique_responses(responses: DataFrame) -> DataFrame:
-    """One row per fetch_id. Rows landed twice are equal in every column, so a
-    plain ``distinct`` removes them with a hash aggregate that combines copies
-    before the shuffle."""
-    return responses.distinct()
+def unique_responses(classified: DataFrame) -> DataFrame:
+    """Classified responses without repeats of a landed row.
+
+    A hash stands for the body, so the shuffle carries only what a job reads
+    of the parsed parts and never the bodies."""
+    landed = ["fetch_id", "station_id", "requested_at", "request_query", "status", "_body_hash"]
+    return classified.dropDuplicates(landed).drop("_body_hash")
 
 
 def _code_array(params: Column, code: str) -> Column:
@@ -61,7 +63,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     doc = F.from_json("body", schemas.PAYLOAD_BODY,
                       {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD, "mode": "PERMISSIVE",
                        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    parsed = unique_responses(responses).withColumn("doc", doc)
+    parsed = responses.withColumn("doc", doc)
 
     features = F.col("doc.features")
     first = F.get(features, 0)
@@ -103,7 +105,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .when(length_mismatch, F.lit("length_mismatch"))
     )
     decoded = (F.col("status") == 200) & ~not_json & ~no_features
-    return parsed.select(
+    classified = parsed.select(
         "fetch_id", "station_id", "requested_at", "request_query", "status",
         F.coalesce(decoded, F.lit(False)).alias("decoded"),
         "station",
@@ -112,7 +114,9 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         "parameters",
         *[arr.alias(f"{code}_data") for code, arr in arrays.items()],
         reason.alias("reason"),
+        F.xxhash64("body").alias("_body_hash"),
     )
+    return unique_responses(classified)
 
 
 def payload_decode(classified: DataFrame) -> DataFrame:
