@@ -52,7 +52,7 @@ def start_answering(answers: DataFrame, output: str, checkpoint: str):
 def streaming_station_detail(spark: SparkSession, data_dir: str, restarts: int = 2) -> DataFrame:
     """Stream town_requests through the answering query, stopping and restarting it."""
     root = fresh_dir(spark, "detail-stream")
-    names, details = materialize_answers(jobs.station_view(spark, data_dir), root)
+    names, details = materialize_answers(jobs.materialized_view(spark, data_dir), root)
     output = os.path.join(root, "answers")
     checkpoint = os.path.join(root, "checkpoint")
     for _ in range(1 + restarts):
