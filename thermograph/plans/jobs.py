@@ -372,8 +372,8 @@ def town_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warming_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ranked station's colour band: low below one degree, otherwise high."""
-    return reports.with_warming_band(warming_ranking(spark, data_dir))
+    """Each station's colour band: low below one degree, otherwise high."""
+    return reports.with_warming_band(distinct_station_deltas(spark, data_dir))
 
 
 def warming_direction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,8 +382,8 @@ def warming_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Degree labels of each ranked station's warming."""
-    return reports.temperature_labels(warming_ranking(spark, data_dir))
+    """Degree labels of each station's warming."""
+    return reports.temperature_labels(distinct_station_deltas(spark, data_dir))
 
 
 def warming_list_view(spark: SparkSession, data_dir: str) -> DataFrame:
