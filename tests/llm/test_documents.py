@@ -67,6 +67,26 @@ def test_personal_data_by_form_and_by_context(spark):
     assert all(not got[k]["base"] and not got[k]["learnt"] for k in (10, 11, 12))
 
 
+def test_possible_identifiers_in_all_their_forms(spark):
+    # Made-up numbers and addresses.
+    forms = {"12345678.": "12345678", "12345678,": "12345678", "AB123456C": "AB123456C", "joe@intranet": "joe@intranet",
+             "555-867-5309": "555-867-5309", "078-05-1120": "078-05-1120", "555 867 5309;": "555 867 5309",
+             "555.867.5309)": "555.867.5309", "(555) 867-5309": "(555) 867-5309", "(12345)": "12345",
+             "12345678 2": "12345678", "no 12 or 1234": None, "x" * 20000: None, "12 " * 20000: "12 12 12 12 12 12 12 12 12 12"}
+    rows = spark.createDataFrame([(f"call {form} now", found) for form, found in forms.items()], "text string, wanted string")
+    for row in rows.select("text", "wanted", personal_data.possible_spans(F.col("text")).alias("spans")).collect():
+        assert [s.found for s in row.spans][:1] == [row.wanted][:row.wanted is not None]
+        assert all(row.text[s.start:s.end] == s.found for s in row.spans)
+
+
+def test_identifiers_in_groups_and_before_punctuation_are_learnt(spark):
+    # Made-up addresses and numbers.
+    texts = [f"you can reach me at person{k}@example.com" for k in range(8)]
+    texts += ["you can reach me at 555-867-5309, or not", "you can reach me at joe@intranet."]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {s.found for r in found.collect() for s in r["learnt"]} == {"555-867-5309", "joe@intranet"}
+
+
 def shingles(text: str, width: int) -> set:
     words = WORD.findall((text or "").lower())
     return {tuple(words[k:k + width]) for k in range(max(len(words) - width + 1, min(len(words), 1)))}

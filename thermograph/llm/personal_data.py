@@ -24,8 +24,14 @@ FORMS = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]"),
 }
 KINDS = tuple(FORMS)
-#: Possible identifiers: parts of a text with an @ or at least five digits in a row, without spaces around.
-POSSIBLE = (r"(?<![^\s\"'(])[^\s\"'(]*+(?<=[0-9]{5}|@)[^\s\"'(]*+", r"[0-9]{5}|@")
+#: Five digits, in a row or in groups with a space, dot, hyphen or closing bracket between them.
+DIGITS = r"[0-9](?:(?:[.-]|\)? |\))?[0-9]){4}"
+#: Possible identifiers: parts of a text with an @ or five digits. A space ends a part unless it joins groups of fewer
+#: than five digits, as in phone numbers; the number of groups is bounded so that rows of figures are not one match.
+POSSIBLE = (rf"(?<![^\s\"'(])(?:\((?=[0-9]{{1,4}}\)[ .-]?[0-9]))?+(?=[^\s\"'(]*?(?:{DIGITS}|@))[^\s\"'(]++"
+            r"(?:(?<=[0-9]\)?)(?<![0-9]{5}) (?=[0-9])[^\s\"'(]++){0,9}+", rf"{DIGITS}|@")
+#: Marks that end a sentence or bracket and not an identifier.
+CLOSING = ".,;:!?)]}>"
 #: Words of context, as many before as after, are looked for within so many characters.
 CONTEXT_CHARACTERS = 40
 
@@ -54,6 +60,16 @@ def matches(text: Column, kind: str, form: str, needs: str) -> Column:
     return F.when(text.rlike(needs), spans).otherwise(empty)
 
 
+def possible_spans(text: Column) -> Column:
+    """The possible identifiers of a text, without the punctuation after them."""
+    def trimmed(span: Column) -> Column:
+        found = F.rtrim(span["found"], F.lit(CLOSING))
+        return F.struct(span["kind"].alias("kind"), span["start"].alias("start"),
+                        (span["start"] + F.length(found)).alias("end"), found.alias("found"))
+
+    return F.transform(matches(text, "", *POSSIBLE), trimmed)
+
+
 def _passes_luhn(digits: Column) -> Column:
     backwards = F.split(F.reverse(digits), "")
     total = F.aggregate(
@@ -123,7 +139,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     spans = docs.select("doc_id", text.alias("text"), base_spans(text).alias("base"),
-                        matches(text, "", *POSSIBLE).alias("possible"))
+                        possible_spans(text).alias("possible"))
     apart = F.filter("possible", lambda p: ~F.exists("base", lambda b: (b.start < p.end) & (p.start < b.end)))
     located = spans.select("doc_id", "text", "base", apart.alias("possible"))
     with_context = materialize(located.select(
