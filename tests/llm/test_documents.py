@@ -27,6 +27,12 @@ def test_language_is_learnt_from_labelled_text(docs, no_docs):
     assert {r[0]["lang_pred"] for r in docs.select(language.predict_language(docs, nothing)).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_other_texts_in_the_samples(spark):
+    rows = spark.range(60 * 60).select(F.lit("en").alias("lang"), F.concat(F.lit("text "), F.col("id") % 60).alias("text"))
+    sample = language.labelled_samples(rows)["en"].split("\n")
+    assert len(sample) == len(set(sample)) == 50
+
+
 def test_quality_measurements_and_ablations(docs, corpus):
     ledger = quality.with_ledger(docs)
     assert ledger.columns == [*docs.columns, "ledger"]

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograph.llm.word_hashes import utf8_slices
@@ -166,22 +166,23 @@ def labelled_samples(docs: DataFrame, lang: str = "lang", text: str = "text",
                      texts_per_language: int = 50, letters_per_text: int = 400) -> dict[str, str]:
     """A bounded sample of labelled text for each language, to build its automaton from.
 
-    Up to ``texts_per_language`` texts are drawn by a hash of their content
+    Up to ``texts_per_language`` different texts are drawn by a hash of their content
     and give ``letters_per_text`` characters each, from their middle. The
     bound depends on the number of languages alone.
     """
-    known = docs.where(F.col(lang).isNotNull())
-    labelled = known.where(F.length(text) > 0).select(
-        F.col(lang).alias("lang"),
-        F.xxhash64(text).alias("draw"),
-        F.substring(F.col(text), F.greatest(F.lit(1), (F.length(text) - letters_per_text) / 2).cast("int"),
-                    F.lit(letters_per_text)).alias("sample"),
-    )
-    samples = {}
-    for (name,) in known.select(lang).distinct().collect():
-        drawn = labelled.where(F.col("lang") == name).orderBy("draw", "sample").limit(texts_per_language)
-        samples[name] = "\n".join(row["sample"] for row in drawn.collect())
-    return samples
+    known = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    labelled = known.where(F.length("text") > 0).withColumn("draw", F.xxhash64("text"))
+    # Copies share their hash: without them, a text counts once however often it occurs.
+    drawn = labelled.select("lang", "draw").distinct().withColumn(
+        "rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")),
+    ).where(F.col("rank") <= texts_per_language).drop("rank")
+    middle = F.substring(F.col("text"), F.greatest(F.lit(1), (F.length("text") - letters_per_text) / 2).cast("int"),
+                         F.lit(letters_per_text))
+    parts = labelled.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "draw").agg(F.min(middle).alias("sample"))
+    samples = {name: [] for (name,) in known.select("lang").distinct().collect()}
+    for row in sorted(parts.collect(), key=lambda row: row["draw"]):
+        samples[row["lang"]].append(row["sample"])
+    return {name: "\n".join(texts) for name, texts in samples.items()}
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text: str | Column = "text") -> Column:
