@@ -170,6 +170,17 @@ def test_packing_places_every_token_once(docs, no_docs, corpus):
     assert packing.pack(no_docs, packing.default_ranks_path()).count() == 0
 
 
+def test_added_tokens_have_their_own_ids(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["end<|endoftext|>start", "<|endoftext|>", "one two  <|endoftext|> three four <|endoftext|>\n\n<|endoftext|>five six",
+             "a <|endoftext| > b <|endoftext|><|endoftext|>"]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").select(
+        "text", packing.token_ids("text", packing.default_ranks_path()).alias("ids")).collect()
+    for row in rows:
+        assert row["ids"][:-1] == reference.encode(row["text"], add_special_tokens=False).ids
+
+
 def test_patterns_come_close_to_a_known_perfect_packing():
     # 5,000 whole sequences of size 64, each cut at random: no packing of the pieces needs fewer.
     rng = np.random.default_rng(3)

@@ -8,7 +8,9 @@ distinct ones are encoded, in one run, and their ids are then dealt out.
 from __future__ import annotations
 
 import base64
+import json
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import tiktoken
@@ -33,18 +35,26 @@ def _part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class BatchTokenizer:
-    """Encodes batches with a vocabulary given as a file of ranks (a token in base64 and its id per line)."""
+    """Encodes batches with a vocabulary given as a file of ranks (a token in base64 and its id per line).
+
+    Tokens added to the vocabulary, such as an end-of-text mark, stand in the JSON file of the same name if it has one.
+    Where a text holds one of them, it becomes that token's id.
+    """
 
     def __init__(self, ranks_path: str):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        vocabulary = Path(ranks_path).with_suffix(".json")
+        added = json.loads(vocabulary.read_text("utf-8"))["added_tokens"] if vocabulary.exists() else []
+        special = {token["content"]: token["id"] for token in added}
+        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        ranks |= {token.encode(): rank for token, rank in special.items()}
         self._token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
             self._token_bytes[rank] = len(token)
 
     def _encode(self, data: bytes) -> np.ndarray:
-        return self._encoding.encode_to_numpy(data.decode("utf-8", "replace"), disallowed_special=())
+        return self._encoding.encode_to_numpy(data.decode("utf-8", "replace"), allowed_special="all")
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts (UTF-8 bytes with offsets) in a row, and where each text's begin."""
