@@ -191,13 +191,25 @@ def test_patterns_come_close_to_a_known_perfect_packing():
     assert 5000 <= sum(count for count, _ in plan) <= 5050
 
 
-def test_raking_meets_all_margins():
-    tokens = np.array([10.0, 20, 30, 40])
-    factors = mixing.rake(tokens, [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])], [np.array([.5, .5]), np.array([.6, .4])])
-    weights = tokens * factors / 100
+def test_raking_meets_all_margins(spark):
+    cells = spark.createDataFrame([("a", "x", "t", 10.0, 50.0), ("a", "y", "t", 20.0, 50.0), ("b", "x", "t", 30.0, 50.0),
+                                   ("b", "y", "t", 40.0, 50.0)],
+                                  "source string, lang string, topic string, tokens double, wanted double")
+    rows = mixing.rake(cells, {"lang": {"x": 60.0, "y": 40.0}, "topic": {"t": 100.0}}).orderBy("source", "lang").collect()
+    weights = np.array([row["tokens"] * row["factor"] for row in rows]) / 100
     assert np.allclose([weights[:2].sum(), weights[::2].sum()], [.5, .6])
 
 
+def test_every_source_has_a_target_of_its_own(spark):
+    # Made-up documents of equal length: 250 sources with one each and one source with 250.
+    rows = [(k, "some text", f"site{min(k, 250)}", "en") for k in range(500)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")).collect()
+    small, large = ({round(r["mix"]["weight"], 6) for r in got if (r["source"] == "site250") == big} for big in (False, True))
+    assert len(small) == len(large) == 1
+    assert np.isclose(small.pop() / large.pop(), 250 ** (1 - mixing.FLATTENING["source"]), rtol=1e-4)
+    assert np.isclose(sum(r["mix"]["tokens"] * r["mix"]["probability"] for r in got), mixing.KEPT_TOKENS * 1500)
+
+
 def test_mixing_judges_every_document(docs, no_docs, corpus):
     got = mixing.mix(docs).select("mix.*").collect()
     assert len(got) == len(corpus) and all(0 <= r["probability"] <= 1 for r in got)

@@ -8,14 +8,16 @@ once. A document is kept with a probability that follows its cell's weight.
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermograph.session import materialize
+
 MARGINS = ("source", "lang", "topic")
-#: The largest classes of a margin have weights of their own, the others one in common. Bounds the number of cells.
-MOST_CLASSES = 200
-OTHERS = "(others)"
+#: Up to so many cells are raked in one task, which spares them the shuffles.
+CELLS_PER_TASK = 200_000
+#: Raking ends when no language's or topic's factor changes by more than this share in a round.
+SETTLED = 1e-6
 #: Targets are token shares to this power: below 1, small classes gain at the expense of large ones.
 FLATTENING = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 #: The share of all tokens to keep.
@@ -28,28 +30,57 @@ def content_kind(text: Column) -> Column:
             .when(text.contains("Licen"), "licence").otherwise("prose"))
 
 
-def rake(tokens: np.ndarray, classes: list[np.ndarray], targets: list[np.ndarray], rounds: int = 50) -> np.ndarray:
-    """The factor of each cell that makes the totals of every margin meet its targets.
+def _meeting_sources(cells: DataFrame, factors: dict[str, dict[str, float]]) -> DataFrame:
+    """Add each cell's factor: those of its language and topic, and what then makes its source meet its target."""
+    pairs = cells.sparkSession.createDataFrame(
+        [(lang, topic, a * b) for lang, a in factors["lang"].items() for topic, b in factors["topic"].items()],
+        "lang string, topic string, pair double")
+    of_source = F.sum(F.col("tokens") * F.col("pair")).over(Window.partitionBy("source"))
+    return cells.join(F.broadcast(pairs), ["lang", "topic"]).select(
+        *cells.columns, (F.col("pair") * F.col("wanted") / of_source).alias("factor"))
 
-    ``classes[m][k]`` is cell k's class in margin m and ``targets[m]`` the
-    wanted share of each class. Shares that cannot all be met, as when a class
-    has no tokens, are met as nearly as the last round gets.
-    """
-    weights = tokens / max(tokens.sum(), 1.0)
-    for _ in range(rounds):
-        for of_cell, wanted in zip(classes, targets):
-            totals = np.bincount(of_cell, weights, minlength=len(wanted))
-            weights = weights * np.divide(wanted, totals, out=np.ones(len(wanted)), where=totals > 0)[of_cell]
-    return np.divide(weights * max(tokens.sum(), 1.0), tokens, out=np.zeros(len(tokens)), where=tokens > 0)
 
+def rake(cells: DataFrame, targets: dict[str, dict[str, float]], rounds: int = 50) -> DataFrame:
+    """Add to each cell the factor that makes the totals of every source, language and topic meet its target.
 
-def probabilities(tokens: np.ndarray, factors: np.ndarray, kept: float) -> np.ndarray:
-    """Probabilities in proportion to the factors, 1 at most, that keep a share ``kept`` of all tokens."""
-    low, high = 0.0, 1 / max(factors[factors > 0].min(initial=1.0), 1e-9)
-    for _ in range(60):
-        scale = (low + high) / 2
-        low, high = (scale, high) if (tokens * np.minimum(1, scale * factors)).sum() < kept * tokens.sum() else (low, scale)
-    return np.minimum(1, high * factors)
+    ``cells`` has source, lang, topic, tokens and the tokens wanted of the
+    source; ``targets`` has those wanted of each language and topic. Sources
+    can be many and stay in the table; only sums by language and topic reach
+    the Spark driver. Targets that cannot all be met are met as nearly as the
+    last round gets.
+    """
+    factors = {name: dict.fromkeys(wanted, 1.0) for name, wanted in targets.items()}
+    for _ in range(rounds):
+        sums = _meeting_sources(cells, factors).groupBy("lang", "topic").agg(
+            F.sum(F.col("tokens") * F.col("factor")).alias("tokens")).collect()
+        changes = {name: dict.fromkeys(wanted, 1.0) for name, wanted in targets.items()}
+        for name, wanted in targets.items():
+            totals = dict.fromkeys(wanted, 0.0)
+            for row in sums:
+                totals[row[name]] += row["tokens"] * changes["lang"][row["lang"]] * changes["topic"][row["topic"]]
+            changes[name] = {key: wanted[key] / total if total else 1.0 for key, total in totals.items()}
+            factors[name] = {key: factor * changes[name][key] for key, factor in factors[name].items()}
+        if all(abs(change - 1) < SETTLED for of_class in changes.values() for change in of_class.values()):
+            break
+    return _meeting_sources(cells, factors)
+
+
+def scale_to_keep(cells: DataFrame, kept: float) -> float:
+    """The scale at which probabilities of scale times factor, 1 at most, keep a share ``kept`` of all tokens.
+
+    Newton's method: what is kept grows with the scale along straight pieces,
+    ever less steep, so each step lands on the answer or short of it.
+    """
+    scale = 0.0
+    while True:
+        certain = F.col("factor") * scale >= 1
+        total, full, rest = cells.agg(
+            F.sum("tokens"), F.sum(F.when(certain, F.col("tokens")).otherwise(0.0)),
+            F.sum(F.when(certain, 0.0).otherwise(F.col("tokens") * F.col("factor")))).first()
+        following = (kept * total - full) / rest if rest else scale
+        if following <= scale * (1 + 1e-12):
+            return scale
+        scale = following
 
 
 def mix(docs: DataFrame, kept_tokens: float = KEPT_TOKENS) -> DataFrame:
@@ -66,33 +97,25 @@ def mix(docs: DataFrame, kept_tokens: float = KEPT_TOKENS) -> DataFrame:
         content_kind(text).alias("topic"),
         F.greatest(F.ceil(F.octet_length(text) / 4), F.lit(1)).cast("double").alias("tokens"))
     judged = docs.withColumn("mix", facts)
-    sums = judged.groupBy(*(F.col(f"mix.{name}").alias(name) for name in MARGINS)).agg(F.sum("mix.tokens").alias("tokens"))
-
-    own, targets = {}, []
-    for name in MARGINS:
-        largest = sums.groupBy(name).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), name).limit(MOST_CLASSES)
-        own[name] = {row[name]: row["n"] for row in largest.collect()}
-    pooled = {name: F.when(F.col(name).isin(list(own[name])), F.col(name)).otherwise(OTHERS) for name in MARGINS}
-    cells = sums.groupBy(*(pooled[name].alias(name) for name in MARGINS)).agg(F.sum("tokens").alias("tokens")).collect()
-    tokens = np.array([cell["tokens"] for cell in cells], dtype=float)
-    classes = []
-    for name in MARGINS:
-        names, of_cell = np.unique([cell[name] for cell in cells], return_inverse=True)
-        shares = np.bincount(of_cell, tokens, minlength=len(names)) ** FLATTENING[name]
-        classes.append(of_cell)
-        targets.append(shares / max(shares.sum(), 1e-9))
-    factors = rake(tokens, classes, targets)
-    chances = probabilities(tokens, factors, kept_tokens)
-
-    # At most MOST_CLASSES + 1 classes a margin: a small table for any corpus.
-    table = docs.sparkSession.createDataFrame(
-        [(*(cell[name] for name in MARGINS), float(w), float(p)) for cell, w, p in zip(cells, factors, chances)],
-        "`mix source` string, `mix lang` string, `mix topic` string, `mix weight` double, `mix chance` double")
+    sums = materialize(judged.groupBy(*(F.col(f"mix.{name}").alias(name) for name in MARGINS)).agg(
+        F.sum("mix.tokens").alias("tokens")), "cells")
+
+    def wanted(name: str) -> DataFrame:
+        classes = sums.groupBy(name).agg(F.sum("tokens").alias("n")).withColumn("share", F.col("n") ** FLATTENING[name])
+        tokens, shares = classes.agg(F.sum("n"), F.sum("share")).first()
+        return classes.select(name, (F.col("share") * ((tokens or 0) / (shares or 1))).alias("wanted"))
+
+    cells = materialize(sums.join(wanted("source"), "source"), "cells-with-targets")
+    cells = cells.coalesce(cells.count() // CELLS_PER_TASK + 1)
+    targets = {name: {row[name]: row["wanted"] for row in wanted(name).collect()} for name in ("lang", "topic")}
+    weighted = materialize(rake(cells, targets), "cell-factors")
+    chance = F.least(F.lit(1.0), F.col("factor") * scale_to_keep(weighted, kept_tokens))
+    table = weighted.select(*(F.col(name).alias(f"mix {name}") for name in MARGINS),
+                            F.col("factor").alias("mix weight"), chance.alias("mix chance"))
     for name in MARGINS:
-        value = F.col(f"mix.{name}")
-        judged = judged.withColumn(f"mix {name}", F.when(value.isin(list(own[name])), value).otherwise(OTHERS))
+        judged = judged.withColumn(f"mix {name}", F.col(f"mix.{name}"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id"), 11) / float(2**53)
-    return judged.join(F.broadcast(table), [f"mix {name}" for name in MARGINS], "left").withColumn("mix", F.struct(
+    return judged.join(table, [f"mix {name}" for name in MARGINS], "left").withColumn("mix", F.struct(
         "mix.topic", F.col("mix.tokens").cast("long").alias("tokens"), F.col("mix weight").alias("weight"),
         F.col("mix chance").alias("probability"), (draw < F.col("mix chance")).alias("kept"),
     )).select(*(F.col(f"`{name}`") for name in docs.columns if name != "mix"), "mix")
