@@ -153,6 +153,16 @@ def test_lines_within_one_edit_of_an_earlier_one_go(spark, no_docs):
     assert line_duplicates.without_duplicate_lines(no_docs).count() == 0
 
 
+def test_lines_are_measured_by_their_words_or_else_their_length(spark):
+    # Made-up lines.
+    stay = ["    }", "    ", "\t\t\t\treturn x", "  if a:", "-" * 60, "第一章", "</div>"]
+    go = ["one\ttwo\tthree\tfour\tfive", "    total = first + second", "这是一个没有空格的很长的句子", "a1" * 30]
+    texts = ["\n".join(stay + go)] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_duplicates.without_duplicate_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "\n".join(stay)}
+
+
 def test_packing_places_every_token_once(docs, no_docs, corpus):
     tokenizers = pytest.importorskip("tokenizers")
     reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

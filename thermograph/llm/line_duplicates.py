@@ -9,7 +9,8 @@ formed otherwise. A line goes if an earlier one lies within the edit bound.
 Few lines have such a partner. One edit leaves the first or the last words of a
 line as they were, so only lines that share those with another emit variants.
 
-Words are what single spaces separate.
+Words are runs of characters other than white space. In scripts written without
+spaces every character takes the part of a word.
 """
 
 from __future__ import annotations
@@ -22,25 +23,49 @@ from thermograph.session import materialize
 
 #: Lines of fewer words are never removed: they are headings, list marks and the like.
 LEAST_WORDS = 5
+#: Characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF00}-\x{FFEF}\x{20000}-\x{3FFFF}"
+#: Lines without spaces are measured by their length: so many of those characters, or so many others in one run that
+#: is not all punctuation, as a ruled line is.
+LEAST_UNSPACED, LEAST_RUN = 10, 40
 #: Lines of fewer words must be equal to count as duplicates; one edit would change too much of them.
 LEAST_WORDS_EDITED = 10
 
 
 def _has_words(line: Column, count: int) -> Column:
-    """Whether a line has so many words, found without splitting it."""
+    """Whether a line with single spaces between its words has so many, found without splitting it."""
     return F.length(F.substring_index(line, " ", count - 1)) < F.length(line)
 
 
+def _can_be_removed(line: Column) -> Column:
+    """Whether a line is long enough to be removed: in words, or in characters if it has no spaces."""
+    return (line.rlike(rf"^\s*+(?:\S++\s++){{{LEAST_WORDS - 1}}}\S")
+            | ((F.octet_length(line) > F.length(line)) & line.rlike(rf"(?:[{UNSPACED}][^{UNSPACED}]*+){{{LEAST_UNSPACED}}}"))
+            | line.rlike(rf"^\s*+(?=\p{{Punct}}*+[^\p{{Punct}}\s])\S{{{LEAST_RUN},}}+\s*+$"))
+
+
+def _with_single_spaces(line: Column) -> Column:
+    """The words of a line with one space between them."""
+    unspaced = (F.octet_length(line) > F.length(line)) & line.rlike(f"[{UNSPACED}]")
+    uneven = F.lit(False)
+    for white in ("  ", "\t", "\r", "\f", "\v"):
+        uneven |= line.contains(white)
+    uneven |= line.startswith(" ") | line.endswith(" ")
+    apart = F.when(unspaced, F.regexp_replace(line, f"([{UNSPACED}])", " $1 ")).otherwise(line)
+    return F.when(unspaced | uneven, F.trim(F.regexp_replace(apart, r"\s+", " "))).otherwise(line)
+
+
 def _place() -> Column:
     """A number that orders lines by document, then by line; as a plain number it is cheap to take the lowest of."""
     return (F.col("doc_id").cast("decimal(20,0)") * F.lit(2**31) + F.col("line")).cast("decimal(31,0)").alias("place")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line that can be removed: doc_id, line, place and content."""
+    """One row per line that can be removed: doc_id, line, place and content, with single spaces."""
     return docs.where(F.col("doc_id").isNotNull()).select(
         "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"),
-    ).where(_has_words(F.col("content"), LEAST_WORDS)).select("doc_id", "line", _place(), "content")
+    ).where(_can_be_removed(F.col("content"))).select(
+        "doc_id", "line", _place(), _with_single_spaces(F.col("content")).alias("content"))
 
 
 def _ends(line: Column) -> list[Column]:
@@ -169,6 +194,7 @@ def without_duplicate_lines(docs: DataFrame) -> DataFrame:
 
     Adds n_lines_removed; all other columns stay. Lines of fewer than five
     words stay, those of fewer than ten must be equal to an earlier one to go.
+    White space does not tell lines apart. Lines without spaces go by their length.
     Null texts and documents without an id are returned as they are, and rows
     that share a doc_id count as one document.
     """
