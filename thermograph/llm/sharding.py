@@ -7,8 +7,10 @@ racks', and so each is again such a draw, for the weight of all that lies
 below. A row goes to the region with the lowest draw, there to the rack, and
 there to the shard with the lowest.
 
-A change of weight changes draws only in its own subtree: rows leave a shard
-only for one that has grown, or because it has shrunk itself.
+In effect every row goes to the shard with the lowest draw of all. A change of
+weight changes the draws of that shard alone: rows leave a shard only for one
+that has grown, or because it has shrunk itself. They may come from or go to any
+region, also where weight only moves between two shards of the same one.
 """
 
 from __future__ import annotations
