@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from thermograph.llm import language, line_duplicates, mixing, near_duplicates, packing
 from thermograph.session import materialize
 
-#: Documents whose language is less clear than this are rejected.
-LEAST_SCORE = 0.3
+#: Documents whose language leads the runner-up by less are rejected; at 0.5 the two are level. With four languages, of
+#: which three are equally far off, this is a share of 0.3 among all.
+LEAST_LEAD = 0.5625
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     model = language.train(language.labelled_samples(docs))
     judged = docs.withColumn("predicted", language.predict_language(docs, model))
     return judged.where(
-        (F.col("predicted.lang_pred") != language.UNDETERMINED) & (F.col("predicted.score") >= LEAST_SCORE),
+        (F.col("predicted.lang_pred") != language.UNDETERMINED) & (F.col("predicted.lead") >= LEAST_LEAD),
     ).withColumn("lang", F.col("predicted.lang_pred")).drop("predicted")
 
 

@@ -33,6 +33,16 @@ def test_copies_do_not_crowd_out_other_texts_in_the_samples(spark):
     assert len(sample) == len(set(sample)) == 50
 
 
+def test_the_lead_does_not_shrink_with_more_languages(docs):
+    samples = language.labelled_samples(docs)
+    # Thirty made-up languages that are all as far from English as German is.
+    many = language.train({"en": samples["en"], **{f"de{k:02}": samples["de"] for k in range(30)}})
+    few = language.train(samples)
+    rows = docs.where("lang = 'en'").select(
+        language.predict_language(docs, few).alias("few"), language.predict_language(docs, many).alias("many")).collect()
+    assert all(np.isclose(r["few"]["lead"], r["many"]["lead"]) and r["many"]["lang_pred"] == "en" for r in rows)
+
+
 def test_quality_measurements_and_ablations(docs, corpus):
     ledger = quality.with_ledger(docs)
     assert ledger.columns == [*docs.columns, "ledger"]

@@ -29,7 +29,7 @@ SHARPNESS = 8
 #: The prediction for a text without letters.
 UNDETERMINED = "und"
 
-PREDICTION = "lang_pred string, score double"
+PREDICTION = "lang_pred string, score double, lead double"
 
 _SEPARATOR, _PAD, _UNSEEN = 0, 1, 2
 
@@ -147,19 +147,23 @@ def _has_letter(text: bytes) -> bool:
 
 
 def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
-    names, scores = [], []
+    names, scores, leads = [], [], []
     for data, offsets in utf8_slices(texts):
         counts, lengths = phrase_counts(model, data, offsets)
         entropy = counts * model.log_sizes / np.maximum(lengths, 1)[:, None]
         order = entropy.argmin(axis=1)
         least = entropy.min(axis=1)
         weight = (least[:, None] / np.maximum(entropy, 1e-9)) ** SHARPNESS
+        # The winner's weight is 1; a model of one language has no runner-up.
+        second = np.sort(weight, axis=1)[:, -2] if weight.shape[1] > 1 else np.zeros(len(weight))
         for k, (best, share) in enumerate(zip(order, 1 / np.maximum(weight.sum(axis=1), 1))):
             known = _has_letter(data[offsets[k]:offsets[k + 1]].tobytes())
             names.append(model.languages[best] if known else UNDETERMINED)
             scores.append(float(share) if known else 0.0)
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                      names=["lang_pred", "score"])
+            leads.append(float(1 / (1 + second[k])) if known else 0.0)
+    return pa.StructArray.from_arrays(
+        [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(leads, pa.float64())],
+        names=["lang_pred", "score", "lead"])
 
 
 def labelled_samples(docs: DataFrame, lang: str = "lang", text: str = "text",
@@ -186,14 +190,16 @@ def labelled_samples(docs: DataFrame, lang: str = "lang", text: str = "text",
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text: str | Column = "text") -> Column:
-    """A struct column (``lang_pred``, ``score``) for the whole text of each row.
+    """A struct column (``lang_pred``, ``score``, ``lead``) for the whole text of each row.
 
-    ``lang_pred`` is ``und`` with score 0 where the text is null, empty or has
+    ``lang_pred`` is ``und`` with score and lead 0 where the text is null, empty or has
     no letter. The score, from 0 to 1, is the winner's share among all
-    languages; ties go to the first language by name.
+    languages; ties go to the first language by name. The lead, from 0.5 to 1,
+    is its share against the runner-up alone, whatever the number of languages.
     """
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
+                        F.lit(0.0).alias("lead"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(PREDICTION)
