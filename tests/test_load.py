@@ -8,6 +8,7 @@ import pytest
 
 from builders import LISTED, catalog_pages, payload, responses, station, ts
 from pyspark.sql import functions as F
+from thermograph import schemas
 from thermograph.operators import planning
 from thermograph.plans.load import run_load
 from thermograph.plans.store import KeyViolation, TrendStore
@@ -50,6 +51,7 @@ def test_first_load_then_rerun(spark, scratch_dir):
 
     run_load(store, entries(spark), landed)
     assert rows_of(store) == first
+    assert store.table("load_errors").count() == 1
     assert store.table("stations").count() == 3
     assert store.view().select("id").distinct().count() == 2
 
@@ -94,6 +96,23 @@ def test_append_stations_refuses_bad_keys(spark, scratch_dir, ids):
     assert [r["id"] for r in store.table("stations").collect()] == [5]
 
 
+def test_stores_with_equal_folder_names_share_nothing_and_are_found_again(spark, scratch_dir):
+    stores = [TrendStore(spark, f"{scratch_dir}/{parent}/main") for parent in "xy"]
+    for store in stores:
+        store.ensure_tables()
+    rows = spark.createDataFrame([(1, dt.date(1960, 1, 1), 8.0)], "id int, date date, tl_mittel double").selectExpr(
+        "id", "date", "tl_mittel", "null as tlmax", "null as tlmin")
+    stores[0].replace_table("measurements", rows, schemas.MEASUREMENTS)
+    assert [store.table("measurements").count() for store in stores] == [1, 0]
+    # A table can be replaced by rows computed from itself.
+    stores[0].replace_table("measurements", stores[0].table("measurements").union(stores[0].table("measurements")),
+                            schemas.MEASUREMENTS)
+    spark.sql(f"DROP DATABASE `{stores[0].database}` CASCADE")
+    reopened = TrendStore(spark, f"{scratch_dir}/x/main")
+    reopened.ensure_tables()
+    assert reopened.table("measurements").count() == 2
+
+
 def test_view_follows_rebuilds(spark, scratch_dir):
     store = TrendStore(spark, scratch_dir)
     run_load(store, entries(spark), responses(spark, [(10, 1, T0, 200, body(1, [1960, 2001], 8.0))]))

@@ -37,6 +37,24 @@ def test_equivalent_payloads_give_the_same_rows(spark, body):
     assert run(spark, body) == (EXPECTED_ROWS, [])
 
 
+@pytest.mark.parametrize("old,new", [
+    ('"parameters": {', '"parameters": {"RR": {"data": ["much", {"a": 1}]}, '),
+    ('"parameters": {', '"parameters": {"RR": 7, '),
+    ('}}]}', '}}, "a feature that is no object", {"properties": {"station": []}}]}'),
+    ('}}]}', '}}]}  \n'),
+])
+def test_other_codes_and_later_features_may_hold_anything(spark, old, new):
+    # Made-up oddities in the parts of a response that no job reads.
+    body = payload(105, STAMPS, PARAMS)
+    assert old in body
+    assert run(spark, body[::-1].replace(old[::-1], new[::-1], 1)[::-1]) == (EXPECTED_ROWS, [])
+
+
+@pytest.mark.parametrize("behind", [" trailing text", "]", "}", ', {"another": "document"}'])
+def test_a_body_with_text_behind_the_document_is_not_json(spark, behind):
+    assert run(spark, payload(105, STAMPS, PARAMS) + behind) == ([], ["bad_json"])
+
+
 def test_all_means_missing_is_good_but_empty(spark):
     body = payload(105, STAMPS, {**PARAMS, "TL_MITTEL": [None, None, None]})
     assert run(spark, body) == ([], [])
@@ -51,6 +69,7 @@ def test_all_means_missing_is_good_but_empty(spark):
     (200, payload(105, STAMPS, PARAMS).replace("8.5", "NaN"), "bad_json"),
     (200, None, "bad_json"),
     (200, '{"timestamps": [], "features": []}', "no_features"),
+    (200, '["no object"]', "no_features"),
     (200, payload("abc", STAMPS, PARAMS), "bad_station"),
     (200, payload(105, [STAMPS[0], "not a date", STAMPS[2]], PARAMS), "bad_timestamp"),
     (200, payload(105, STAMPS, {k: v for k, v in PARAMS.items() if k != "TLMIN"}), "missing_parameter"),

@@ -13,8 +13,7 @@ One run, without refresh:
 
 With refresh the catalogue is replaced by the given snapshot and every
 station that has a good, non-empty response gets the rows of its latest one;
-a station whose refetch failed keeps its rows. The new measurements table is
-staged before it replaces the old one, because it is computed from it.
+a station whose refetch failed keeps its rows.
 
 Responses are the landed outcomes of the yearly-history requests (see
 ``thermograph.sources.fetch`` for fetching and landing them). Picking the
@@ -100,7 +99,7 @@ def run_load(store: TrendStore, catalog_entries: DataFrame, landed_responses: Da
         old = store.table("measurements")
         kept = old.join(refetched, old["id"] == refetched["_rid"], "left_anti")
         store.replace_table("measurements", kept.unionByName(new_rows.select(*kept.columns)),
-                            schemas.MEASUREMENTS, reads_itself=True)
+                            schemas.MEASUREMENTS)
     else:
         store.append_measurements(new_rows)
 
@@ -151,6 +150,11 @@ def _measurement_output(store: TrendStore) -> DataFrame:
     return store.table("measurements").select("id", "date", "tlmax", "tlmin", "tl_mittel")
 
 
+def loaded_store(spark: SparkSession, data_dir: str) -> TrendStore:
+    """The store that an incremental load of the landed tables leaves."""
+    return _load_into_fresh_store(spark, data_dir, refresh=False)
+
+
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an empty store from the landed tables without refresh; the final measurements."""
     return _measurement_output(_load_into_fresh_store(spark, data_dir, refresh=False))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermograph.plans import jobs, load, store_jobs
+from thermograph.plans import analyses, jobs, load, runs, store_jobs
 from thermograph.streaming import daily, detail, ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -83,6 +83,16 @@ JOBS: dict[str, Job] = {
     "refresh_load": load.refresh_load,
     "yearly_station_summary": load.yearly_station_summary,
     "yearly_rolling_means": load.yearly_rolling_means,
+    "lasting_store_load": runs.lasting_store_load,
+    # analyses
+    "station_catalog_history": analyses.station_catalog_history,
+    "warming_significance": analyses.warming_significance,
+    "homogeneity_check": analyses.homogeneity_check,
+    "homogenised_warming": analyses.homogenised_warming,
+    "national_warming_curve": analyses.national_warming_curve,
+    "feed_reconciliation": analyses.feed_reconciliation,
+    "warm_spells": analyses.warm_spells,
+    "town_name_suggestions": analyses.town_name_suggestions,
     # streams
     "streaming_daily_upsert": daily.streaming_daily_upsert,
     "streaming_measurement_ingest": ingest.streaming_measurement_ingest,

@@ -4,8 +4,7 @@ unique_responses AS (
 ),
 parsed_responses AS (
     SELECT fetch_id, station_id, requested_at, status, body,
-           CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
-                THEN CAST(body AS JSON) END AS doc
+           CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc
     FROM unique_responses
 ),
 response_parts AS (

@@ -7,16 +7,17 @@ in few row groups) and the ``station_frontend_data`` view, defined in SQL over
 the table names so that it always reads the current tables.
 
 There is no transaction log, so the store keeps two rules itself: a key
-check runs before any station is appended, and a table is never overwritten
-from a plan that reads it; such a replacement is written to a staging folder
-first.
+check runs before any station is appended, and a table is never overwritten.
+Its replacement is written to a folder of its own, and then one small file
+makes that folder the table. Readers and a job that stops halfway find the old
+table or the new one, never a part.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,27 +25,50 @@ from pyspark.sql import functions as F
 
 from thermograph import schemas
 from thermograph.operators import reports, trends
-from thermograph.session import remove_own_dir
+from thermograph.session import folder_names, remove_own_dir, write_text
 
 log = logging.getLogger(__name__)
 
 VIEW_NAME = "station_frontend_data"
 ERRORS_TABLE = "load_errors"
 
-BASE_TABLES = {"stations": schemas.STATIONS, "measurements": schemas.MEASUREMENTS}
+BASE_TABLES = {"stations": schemas.STATIONS, "measurements": schemas.MEASUREMENTS,
+               ERRORS_TABLE: schemas.LOAD_ERRORS, "station_history": schemas.STATION_HISTORY}
+DERIVED_TABLES = {"station_yearly_stats": schemas.STATION_YEARLY_STATS, "station_summary": schemas.STATION_SUMMARY}
 
 
 class KeyViolation(ValueError):
     """An append would store a null, repeated or existing station id."""
 
 
+def database_for(root: str) -> str:
+    """A database name of its own for each store folder."""
+    return f"thermograph_{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def refuse_bad_ids(stations: DataFrame, stored: DataFrame | None = None) -> None:
+    """Raise if a station id is null, repeated, or already among the ``stored`` stations.
+
+    The check is one aggregate over the new ids, joined to the stored ids, so
+    it runs on the cluster and only its verdict reaches the Spark driver.
+    """
+    ids = stations.groupBy("id").agg(F.count(F.lit(1)).alias("n")).withColumn("is_stored", F.lit(False))
+    if stored is not None:
+        known = stored.select(F.col("id").alias("stored_id")).distinct()
+        ids = ids.join(known, F.col("id") == F.col("stored_id"), "left").withColumn(
+            "is_stored", F.col("stored_id").isNotNull())
+    bad = ids.filter(F.col("id").isNull() | (F.col("n") > 1) | F.col("is_stored")).limit(5).collect()
+    if bad:
+        raise KeyViolation(f"station ids null, repeated or already stored: {[r['id'] for r in bad]}")
+
+
 class TrendStore:
     """Tables of one station-trend database, kept as Parquet folders under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root
-        self.database = database or "thermograph_" + re.sub(r"[^0-9a-zA-Z_]", "_", os.path.basename(root.rstrip("/")))
+        self.database = database or database_for(root)
         self._cached: DataFrame | None = None
         self._staged: list[str] = []
 
@@ -54,7 +78,12 @@ class TrendStore:
         return f"`{self.database}`.`{table}`"
 
     def path(self, table: str) -> str:
-        return os.path.join(self.root, table)
+        """The folder that holds a table now: the one it started in, or that of its latest replacement."""
+        versions = folder_names(self.spark, self._version_log(table))
+        return os.path.join(self.root, table, versions[-1] if versions else "first")
+
+    def _version_log(self, table: str) -> str:
+        return os.path.join(self.root, "_versions", table)
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
@@ -62,16 +91,24 @@ class TrendStore:
     # ------------------------------------------------------------------ tables
 
     def ensure_tables(self) -> None:
-        """Create the typed base tables if absent; existing data is left alone."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
+        """Create the typed base tables if absent; existing data is left alone.
+
+        Tables that an earlier session left under the root folder are found again.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/database'")
         for table, schema in BASE_TABLES.items():
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schemas.ddl(schema)}) "
-                f"USING parquet LOCATION '{self.path(table)}'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(ERRORS_TABLE)} "
-            f"(fetch_id BIGINT, station_id BIGINT, reason STRING, logged_at TIMESTAMP) "
-            f"USING parquet LOCATION '{self.path(ERRORS_TABLE)}'")
+            self._register(table, schema)
+        for table, schema in DERIVED_TABLES.items():
+            if folder_names(self.spark, self._version_log(table)):
+                self._register(table, schema)
+
+    def _register(self, table: str, schema) -> None:
+        """Point a table's name at the folder that holds it now."""
+        path = self.path(table)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schemas.ddl(schema)}) "
+                       f"USING parquet LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(self.name(table))
 
     def is_empty(self, table: str) -> bool:
         return self.table(table).isEmpty()
@@ -85,19 +122,9 @@ class TrendStore:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def append_stations(self, stations: DataFrame) -> None:
-        """Append stations; refuse the whole write on a null, repeated or already stored id.
-
-        The check is one aggregate over the new ids joined to the stored ids,
-        so it runs on the cluster and only its verdict reaches the Spark driver.
-        """
+        """Append stations; refuse the whole write on a null, repeated or already stored id."""
         rows = self._typed(stations, schemas.STATIONS)
-        new_ids = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-        stored = self.table("stations").select(F.col("id").alias("_stored")).distinct()
-        problems = new_ids.join(stored, new_ids["id"] == stored["_stored"], "left").filter(
-            F.col("id").isNull() | (F.col("n") > 1) | F.col("_stored").isNotNull())
-        bad = problems.limit(5).collect()
-        if bad:
-            raise KeyViolation(f"station ids null, repeated or already stored: {[r['id'] for r in bad]}")
+        refuse_bad_ids(rows, self.table("stations"))
         rows.write.insertInto(self.name("stations"))
 
     def append_measurements(self, measurements: DataFrame) -> None:
@@ -105,28 +132,19 @@ class TrendStore:
         self._typed(measurements, schemas.MEASUREMENTS).write.insertInto(self.name("measurements"))
 
     def log_failures(self, failures: DataFrame) -> None:
-        """Append quarantined responses: fetch_id, station_id, reason."""
-        failures.select("fetch_id", "station_id", "reason",
-                        F.current_timestamp().alias("logged_at")).write.insertInto(self.name(ERRORS_TABLE))
-
-    def replace_table(self, table: str, df: DataFrame, schema, reads_itself: bool = False) -> None:
-        """Replace a table's rows. With ``reads_itself`` the rows are staged first.
-
-        Staging writes the new rows to a fresh folder, then overwrites the
-        table from that copy, so the overwrite never reads the files it
-        deletes. The staging folder is made here and removed here.
-        """
-        rows = self._typed(df, schema)
-        staging = None
-        if reads_itself:
-            staging = os.path.join(self.root, "_staging", f"{table}-{uuid.uuid4().hex[:12]}")
-            rows.write.parquet(staging)
-            rows = self.spark.read.schema(schema).parquet(staging)
-        (rows.write.mode("overwrite").format("parquet")
-         .option("path", self.path(table)).saveAsTable(self.name(table)))
-        self.spark.catalog.refreshTable(self.name(table))
-        if staging:
-            remove_own_dir(self.spark, staging)
+        """Append quarantined responses (fetch_id, station_id, reason) that are not yet logged."""
+        logged = self.table(ERRORS_TABLE).select("fetch_id")
+        failures.join(logged, "fetch_id", "left_anti").select(
+            "fetch_id", "station_id", "reason", F.current_timestamp().alias("logged_at"),
+        ).write.insertInto(self.name(ERRORS_TABLE))
+
+    def replace_table(self, table: str, df: DataFrame, schema) -> None:
+        """Replace a table's rows, also by rows computed from the table itself."""
+        versions = folder_names(self.spark, self._version_log(table))
+        version = f"{len(versions) + 1:08d}-{uuid.uuid4().hex[:12]}"
+        self._typed(df, schema).write.parquet(os.path.join(self.root, table, version))
+        write_text(self.spark, os.path.join(self._version_log(table), version), "")
+        self._register(table, schema)
 
     def replace_derived_tables(self, rows: int = trends.ROLLING_ROWS) -> None:
         """Recompute both derived tables from the measurements and replace them.

@@ -64,24 +64,6 @@ CATALOG_PAGE_BODY = T.StructType([
     T.StructField("stations", T.ArrayType(CATALOG_ENTRY)),
 ])
 
-CORRUPT_FIELD = "_corrupt_record"
-
-# A yearly-history response. Parameter codes are free-form map keys, so the
-# decoder keeps them exactly as written.
-PAYLOAD_BODY = T.StructType([
-    T.StructField("timestamps", T.ArrayType(T.StringType())),
-    T.StructField("features", T.ArrayType(T.StructType([
-        T.StructField("properties", T.StructType([
-            T.StructField("station", T.StringType()),
-            T.StructField("parameters", T.MapType(
-                T.StringType(),
-                T.StructType([T.StructField("data", T.ArrayType(T.DoubleType()))]),
-            )),
-        ])),
-    ]))),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
-])
-
 # ---------------------------------------------------------------- stored tables
 
 STATIONS = T.StructType([
@@ -103,6 +85,13 @@ MEASUREMENTS = T.StructType([
     T.StructField("id", T.IntegerType()),
 ])
 
+LOAD_ERRORS = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("station_id", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("logged_at", T.TimestampType()),
+])
+
 STATION_YEARLY_STATS = T.StructType([
     T.StructField("id", T.IntegerType()),
     T.StructField("year", T.LongType()),
@@ -117,6 +106,13 @@ STATION_SUMMARY = T.StructType([
     T.StructField("delta_temp", T.DoubleType()),
 ])
 
+# One version of a listed station and the time it held; seen_until is null while it does.
+STATION_HISTORY = T.StructType([
+    *STATIONS.fields,
+    T.StructField("seen_from", T.TimestampType()),
+    T.StructField("seen_until", T.TimestampType()),
+])
+
 
 def ddl(schema: T.StructType) -> str:
     """Column list of a schema in SQL DDL form, for CREATE TABLE."""

@@ -85,6 +85,35 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under a path, sorted; none if the path does not exist."""
+    fs, hpath = _fs_path(spark, path)
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, hpath = _fs_path(spark, path)
+    with_bytes = fs.open(hpath)
+    try:
+        return bytes(with_bytes.readAllBytes()).decode("utf-8")
+    finally:
+        with_bytes.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file so that readers find either all of it or no file; refuse if it exists."""
+    fs, target = _fs_path(spark, path)
+    _, draft = _fs_path(spark, f"{os.path.dirname(path)}/.{os.path.basename(path)}-{uuid.uuid4().hex[:12]}")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise FileExistsError(path)
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created earlier in the same run (staging copies only)."""
     fs, hpath = _fs_path(spark, path)

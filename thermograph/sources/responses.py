@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermograph import schemas
 from thermograph.functions import date_prefix, int_from_text
 
 # Parameter codes a yearly response must carry, lower-cased, in table column order.
@@ -50,6 +49,19 @@ def _code_array(params: Column, code: str) -> Column:
     return F.get(matches, 0)["value"]
 
 
+def _document(body: str) -> Column:
+    """A body's JSON document as a variant, or null where the body is not exactly one document.
+
+    The parser stops at the end of the first value it finds. So the body is read as the first item of an array whose
+    second item is a hash of the body: text behind the document, or a bracket that ends the array early, leaves
+    something else in that place. An object that names a key twice is no document.
+    """
+    seal = F.xxhash64(body)
+    items = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(","), seal, F.lit("]")))
+    sealed = F.try_variant_get(items, "$[1]", "bigint") == seal
+    return F.when(sealed, F.try_variant_get(items, "$[0]", "variant"))
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Parse every distinct response and attach its decoded parts and failure reason.
 
@@ -59,20 +71,20 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     parameters (code as written -> data array), tlmax_data, tlmin_data,
     tl_mittel_data (arrays matched by code ignoring case) and reason (null
     for a good response).
+
+    Only the parts named here are judged: later features and other codes may
+    hold anything. A value that is no number counts as missing.
     """
-    doc = F.from_json("body", schemas.PAYLOAD_BODY,
-                      {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD, "mode": "PERMISSIVE",
-                       "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    parsed = responses.withColumn("doc", doc)
-
-    features = F.col("doc.features")
-    first = F.get(features, 0)
-    params = F.transform_values(first["properties"]["parameters"], lambda _k, v: v["data"])
-    parsed = parsed.select(
-        "fetch_id", "station_id", "requested_at", "request_query", "status", "body", "doc",
-        first["properties"]["station"].alias("station"),
-        F.col("doc.timestamps").alias("timestamps"),
-        params.alias("parameters"),
+    document = F.col("doc")
+    parsed = responses.withColumn("doc", _document("body")).select(
+        "fetch_id", "station_id", "requested_at", "request_query", "status", "body",
+        document.isNotNull().alias("is_json"),
+        F.size(F.try_variant_get(document, "$.features", "array<variant>")).alias("n_features"),
+        F.try_variant_get(document, "$.features[0].properties.station", "string").alias("station"),
+        F.try_variant_get(document, "$.timestamps", "array<string>").alias("timestamps"),
+        F.transform_values(
+            F.try_variant_get(document, "$.features[0].properties.parameters", "map<string,variant>"),
+            lambda _, series: F.try_variant_get(series, "$.data", "array<double>")).alias("parameters"),
     )
 
     ts = F.col("timestamps")
@@ -80,9 +92,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     lower_codes = F.transform(F.map_keys(params), lambda k: F.lower(k))
     arrays = {code: _code_array(params, code) for code in REQUIRED_CODES}
 
-    not_json = (F.col("body").isNull() | F.col("doc").isNull()
-                | F.col(f"doc.{schemas.CORRUPT_FIELD}").isNotNull())
-    no_features = F.coalesce(F.size(features), F.lit(0)) < 1
+    not_json = ~F.col("is_json")
+    no_features = F.coalesce(F.col("n_features"), F.lit(0)) < 1
     bad_station = int_from_text("station").isNull()
     bad_timestamp = ts.isNull() | F.exists(ts, lambda t: date_prefix(t).isNull())
     missing_code = F.lit(False)
