@@ -7,11 +7,14 @@ Each function takes a session and a folder that holds the tables as
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.llm import (
-    chat, language, line_duplicates, mixing, near_duplicates, packing, quality, sharding,
+    chat, divergence, fill_middle, language, line_duplicates, mixing, near_duplicates, packing, quality, sharding,
+    toxicity,
 )
 from thermograph.llm import personal_data as pii
 from thermograph.llm.slots import with_slots
@@ -22,14 +25,18 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _is_held_out() -> Column:
+    """Whether a document is in fold 2 of 4, by the CRC-32 of its id; its labels are never learnt from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from three of four folds of the labelled ones.
 
-    A document's fold is the CRC-32 of its id modulo 4. Fold 2 is held out:
-    its labels are never seen, so they can measure the accuracy.
+    The labels of the fourth fold are never seen, so they can measure the accuracy.
     """
     docs = documents(spark, data_dir)
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    held_out = _is_held_out()
     model = language.train(language.labelled_samples(docs.where(~held_out)))
     return docs.select(
         "doc_id", held_out.alias("held_out"), language.predict_language(docs, model).alias("p"),
@@ -118,3 +125,31 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one of the corpus."""
     return line_duplicates.without_duplicate_lines(documents(spark, data_dir))
+
+
+#: The result of ``source_differences`` in SQL, for checking it against another engine.
+SOURCE_DIFFERENCES_SQL = Path(__file__).with_name("source_divergence.sql").read_text(encoding="utf-8")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and which words tell them apart."""
+    return divergence.source_divergence(documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, least: float = 0.3) -> DataFrame:
+    """Every document's toxicity, learnt from three of four folds of the labelled ones."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic").where(~_is_held_out())
+    model = toxicity.train(docs.join(labels, "doc_id"))
+    return docs.select("doc_id", _is_held_out().alias("held_out"), toxicity.toxicity(docs, model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= least).cast("int"))
+
+
+def fill_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, and digests of its text in that form and restored from it."""
+    formatted = documents(spark, data_dir).select(
+        "doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n"),
+        fill_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("cut"))
+    return formatted.select(
+        "doc_id", "n", "cut.form", "cut.prefix_chars", "cut.middle_chars", F.sha2("cut.output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("cut.output"), F.col("cut.form")), 256).alias("restored_sha256"))
