@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermograph.llm.bitmaps import split_by_likely_keys
 from thermograph.operators.ranking import with_row_index
 from thermograph.session import materialize
 
@@ -174,9 +175,12 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
         F.min(_place()).alias("place"), F.first("opening").alias("opening"), F.first("ending").alias("ending"),
         F.count("*").alias("n")), "distinct-lines")
 
-    partnered = _sharing(first.where("opening IS NOT NULL"), "place", F.array("opening", "ending"))
+    partnered = materialize(
+        _sharing(first.where("opening IS NOT NULL"), "place", F.array("opening", "ending")), "lines-with-partners")
+    # Few lines have a partner, so the texts of the others are left where they are.
+    likely, _ = split_by_likely_keys(lines.select("place", "content"), partnered, "place")
     candidates = with_row_index(
-        lines.join(partnered, "place").select("place", F.split("content", " ").alias("words")), [F.col("place")],
+        likely.join(partnered, "place").select("place", F.split("content", " ").alias("words")), [F.col("place")],
         "number")
     close = materialize(
         candidates.join(_sharing(candidates, "number", _halves(F.col("words"))), "number"), "line-candidates")
@@ -189,6 +193,24 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
         F.col("edited").isNotNull() | (_place() > F.col("earliest"))).select("doc_id", "line").distinct()
 
 
+def _without_lines(text: Column, removed: Column) -> Column:
+    """A text without some of its lines, which are given by number in rising order.
+
+    What lies between two removed lines is kept as a slice, so the work grows
+    with the number of lines alone.
+    """
+    lines = F.split(text, "\n")
+    given = F.struct(lines.alias("lines"), F.concat(F.array(F.lit(-1)), removed, F.array(F.size(lines))).alias("bounds"))
+
+    def kept(text: Column) -> Column:
+        gaps = F.sequence(F.lit(0), F.size(text.bounds) - 2)
+        return F.flatten(F.transform(gaps, lambda i: F.slice(
+            text.lines, F.get(text.bounds, i) + 2, F.get(text.bounds, i + 1) - F.get(text.bounds, i) - 1)))
+
+    # As an element of an array the text is split once, and not again for each gap.
+    return F.transform(F.array(given), lambda text: F.array_join(kept(text), "\n"))[0]
+
+
 def without_duplicate_lines(docs: DataFrame) -> DataFrame:
     """The documents with every line removed that repeats an earlier one, up to one edit.
 
@@ -198,10 +220,13 @@ def without_duplicate_lines(docs: DataFrame) -> DataFrame:
     Null texts and documents without an id are returned as they are, and rows
     that share a doc_id count as one document.
     """
-    removed = duplicate_lines(docs.select("doc_id", "text")).groupBy("doc_id").agg(
-        F.collect_set("line").alias("removed lines"))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed lines", i))
-    return docs.join(removed, "doc_id", "left").withColumns({
-        "text": F.when(F.col("removed lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-        "n_lines_removed": F.coalesce(F.size("removed lines"), F.lit(0)),
+    removed = materialize(duplicate_lines(docs.select("doc_id", "text")).groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("line")).alias("removed lines")), "removed-lines")
+    # Documents that keep all their lines are not shuffled.
+    likely, untouched = split_by_likely_keys(docs, removed, "doc_id")
+    lines = F.col("removed lines")
+    shortened = likely.join(removed, "doc_id", "left").withColumns({
+        "text": F.when(lines.isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), lines)),
+        "n_lines_removed": F.coalesce(F.size(lines), F.lit(0)),
     }).drop("removed lines")
+    return shortened.unionByName(untouched.withColumn("n_lines_removed", F.lit(0)))

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermograph.llm.bitmaps import split_by_likely_keys
 from thermograph.llm.components import connected_components
 from thermograph.llm.word_hashes import mix, shingle_sets
 from thermograph.session import materialize
@@ -43,8 +44,6 @@ BAND_ROWS, BANDS = 5, 25
 SMALL_BUCKET = 10
 #: Crowded buckets are compared in blocks of about so many documents, each a task's share.
 BLOCK = 2000
-#: Size of the bitmap of wanted documents: 8 MB.
-FILTER_BITS = 1 << 26
 
 #: Bits of the parity sketch.
 PARITY_BITS = 2048
@@ -202,22 +201,6 @@ def pairs_across_groups(shared: DataFrame, named: DataFrame, components: DataFra
     ).select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
 
 
-def rows_likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is in ``wanted``, and a few others, found without shuffling the rows.
-
-    The wanted keys set bits of a bitmap of fixed size, which is small enough
-    to broadcast for any number of keys.
-    """
-    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
-    bitmap = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    bit = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(place) == F.col("part")).where(
-        F.get(F.array(*(byte.bitwiseAND(1 << k) for k in range(8))), (bit % 8).cast("int")) != 0,
-    ).select(*rows.columns)
-
-
 def likely_pairs(candidates: DataFrame, named: DataFrame, percent: int) -> DataFrame:
     """The candidate pairs (a, b) that may be similar by their sketches."""
     left = named.select(F.col("id").alias("a"), *SKETCHES)
@@ -228,8 +211,9 @@ def likely_pairs(candidates: DataFrame, named: DataFrame, percent: int) -> DataF
 def confirmed_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    likely, _ = split_by_likely_keys(texts, wanted, "doc_id")
     sets = materialize(
-        rows_likely_in(texts, wanted, "doc_id").join(wanted, "doc_id").select(
+        likely.join(wanted, "doc_id").select(
             F.col("doc_id").alias("id"), shingle_set("text", width).alias("set")),
         "shingle-sets")
     shared = F.size(F.array_intersect("set", "other_set"))
