@@ -21,16 +21,16 @@ LEAST_LEAD = 0.5625
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set each document's language as predicted; documents without a recognisable language go."""
     model = language.train(language.labelled_samples(docs))
-    judged = docs.withColumn("predicted", language.predict_language(docs, model))
-    return judged.where(
-        (F.col("predicted.lang_pred") != language.UNDETERMINED) & (F.col("predicted.lead") >= LEAST_LEAD),
-    ).withColumn("lang", F.col("predicted.lang_pred")).drop("predicted")
+    judged = docs.withColumn("predicted language", language.predict_language(docs, model))
+    predicted = F.col("predicted language")
+    return judged.where((predicted["lang_pred"] != language.UNDETERMINED) & (predicted["lead"] >= LEAST_LEAD)).withColumn(
+        "lang", predicted["lang_pred"]).select(*docs.columns)
 
 
 def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that repeat an earlier one; documents left without text go."""
-    return line_duplicates.without_duplicate_lines(docs).drop("n_lines_removed").where(
-        F.trim("text") != "").withColumn("n_chars", F.length("text").cast("long"))
+    return line_duplicates.without_duplicate_lines(docs).where(F.col("text").rlike(r"\S")).withColumn(
+        "n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics reach their target weights."""
-    return mixing.mix(docs).where("mix.kept").drop("mix")
+    judged = mixing.mix(docs.withColumnRenamed("mix", "mix before"))
+    return judged.where("mix.kept").drop("mix").withColumnRenamed("mix before", "mix").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
