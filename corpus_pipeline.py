@@ -21,10 +21,12 @@ LEAST_LEAD = 0.5625
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set each document's language as predicted; documents without a recognisable language go."""
     model = language.train(language.labelled_samples(docs))
-    judged = docs.withColumn("predicted language", language.predict_language(docs, model))
-    predicted = F.col("predicted language")
-    return judged.where((predicted["lang_pred"] != language.UNDETERMINED) & (predicted["lead"] >= LEAST_LEAD)).withColumn(
-        "lang", predicted["lang_pred"]).select(*docs.columns)
+    predicted = language.predict_language(docs, model)
+    # As a row of its own the prediction is made once; a filter on a plain column would make it a second time.
+    judged = docs.select("*", F.inline(F.array(F.struct(predicted.alias("predicted language")))))
+    found = F.col("predicted language")
+    return judged.where((found["lang_pred"] != language.UNDETERMINED) & (found["lead"] >= LEAST_LEAD)).withColumn(
+        "lang", found["lang_pred"]).select(*docs.columns)
 
 
 def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
