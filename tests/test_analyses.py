@@ -8,7 +8,7 @@ import random
 import unicodedata
 
 from builders import catalog_pages, station, ts
-from thermograph.operators import homogeneity, neighbours, significance, spells, suggestions
+from thermograph.operators import homogeneity, indices, neighbours, significance, spells, suggestions, suspects
 from thermograph.plans import analyses
 from thermograph.plans.store import TrendStore
 
@@ -127,3 +127,38 @@ def test_suggestions_equal_a_comparison_with_every_name(spark):
         spark.createDataFrame([(name,) for name in names], "name string"))
     assert {tuple(row) for row in got.collect()} == expected
 
+
+def test_growing_season_and_day_counts(spark):
+    def days(start, means, sid=1):
+        return [(sid, start + dt.timedelta(k), None, None, mean) for k, mean in enumerate(means)]
+
+    # Station 1: five warm days, a gap, six warm days; cold days from 28 June to 6 July, of which six lie in July.
+    rows = days(dt.date(2001, 3, 1), [6.0] * 5) + days(dt.date(2001, 3, 7), [6.0] * 6) + days(dt.date(2001, 6, 28), [4.0] * 9)
+    # The cold days of 2002 end too early, and 5 degrees are neither warm nor cold. Warm days across the new year do not count.
+    rows += days(dt.date(2002, 3, 1), [6.0] * 6) + days(dt.date(2002, 6, 28), [4.0] * 8 + [5.0]) + days(dt.date(2003, 12, 29), [6.0] * 6)
+    rows += [(2, dt.date(2001, 1, 1), 30.0, None, None), (2, dt.date(2001, 1, 2), 25.0, float("nan"), None),
+             (3, dt.date(2001, 1, 1), None, None, float("nan"))]
+    got = {(row["id"], row["year"]): tuple(row)[2:] for row in indices.climate_indices(
+        spark.createDataFrame(rows, "station_id long, date date, tlmax double, tlmin double, tl_mittel double")).collect()}
+    uncounted = (None,) * 5
+    assert got == {
+        (1, 2001): (20, *uncounted, dt.date(2001, 3, 7), dt.date(2001, 6, 30)),
+        (1, 2002): (15, *uncounted, dt.date(2002, 3, 1), dt.date(2002, 12, 31)),
+        (1, 2003): (3, *uncounted, None, None), (1, 2004): (3, *uncounted, None, None),
+        (2, 2001): (0, 2, 1, 0, None, None, None, None)}
+
+
+def test_suspect_readings_fail_a_test_of_their_own(spark):
+    # Made-up readings of two neighbours that differ by a tenth now and then, and once by 20 degrees.
+    start = dt.date(2001, 1, 1)
+    rows = [(sid, start + dt.timedelta(k), 50.0, -50.0, float(k % 7) + (0.1 if sid == 2 and k % 2 else 0.0)) for sid in (1, 2) for k in range(21)]
+    rows[10] = (*rows[10][:4], rows[10][4] + 20)
+    # Station 3 has no coordinates: it is frozen for five days, then for four and after a gap one more.
+    rows += [(3, start + dt.timedelta(k), None, None, 1.0) for k in (0, 1, 2, 3, 4, 10, 11, 12, 13, 15)]
+    rows += [(3, start + dt.timedelta(30), 5.0, None, 6.0), (3, start + dt.timedelta(31), None, 2.0, None)]
+    stations = spark.createDataFrame([(1, 47.0, 13.0), (2, 47.1, 13.0), (3, None, 13.0)], "id int, latitude double, longitude double")
+    found = suspects.suspect_readings(
+        spark.createDataFrame(rows, "station_id long, date date, tlmax double, tlmin double, tl_mittel double"), stations)
+    got = {(row["station_id"], (row["date"] - start).days): tuple(row)[2:4] + (row["deviation"] is not None,) for row in found.collect()}
+    assert got == {(1, 10): (False, False, True), (2, 10): (False, False, True), (3, 30): (True, False, False),
+                   **{(3, k): (False, True, False) for k in range(5)}}

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph import schemas
-from thermograph.operators import history, homogeneity, national, reports, significance, spells, suggestions
+from thermograph.operators import (
+    history, homogeneity, indices, national, reports, significance, spells, suggestions, suspects,
+)
 from thermograph.plans import jobs, load
 from thermograph.plans.store import TrendStore
 from thermograph.session import fresh_dir, materialize
@@ -87,3 +89,20 @@ def town_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station name that each unknown requested town most likely means."""
     names = reports.name_index(reports.distinct_stations(jobs.station_view(spark, data_dir)))
     return suggestions.town_name_suggestions(tables.town_requests(spark, data_dir), materialize(names, "names"))
+
+
+def climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hot days, frost days, tropical nights and the growing season, per station and year."""
+    return indices.climate_indices(observations.current_readings(tables.observations(spark, data_dir)))
+
+
+def suspect_readings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The daily readings that cannot be right, set aside in a quarantine table of the store below ``root``."""
+    readings = observations.current_readings(tables.observations(spark, data_dir)).select(
+        "station_id", "date", "tlmax", "tlmin", "tl_mittel")
+    found = suspects.suspect_readings(materialize(readings, "current-readings"),
+                                      materialize(jobs.clean_station_table(spark, data_dir), "clean-stations"))
+    store = TrendStore(spark, root or os.path.join(fresh_dir(spark, "store"), "quarantine"))
+    store.ensure_tables()
+    store.replace_table("suspect_readings", found, schemas.SUSPECT_READINGS)
+    return store.table("suspect_readings")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermograph.plans import analyses, jobs, load, runs, store_jobs
+from thermograph.plans import analyses, jobs, load, published, runs, store_jobs
 from thermograph.streaming import daily, detail, ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -93,6 +93,10 @@ JOBS: dict[str, Job] = {
     "feed_reconciliation": analyses.feed_reconciliation,
     "warm_spells": analyses.warm_spells,
     "town_name_suggestions": analyses.town_name_suggestions,
+    "climate_indices": analyses.climate_indices,
+    "suspect_readings": analyses.suspect_readings,
+    "published_warming_history": published.published_warming_history,
+    "answer_audit": published.answer_audit,
     # streams
     "streaming_daily_upsert": daily.streaming_daily_upsert,
     "streaming_measurement_ingest": ingest.streaming_measurement_ingest,

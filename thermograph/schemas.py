@@ -113,6 +113,26 @@ STATION_HISTORY = T.StructType([
     T.StructField("seen_until", T.TimestampType()),
 ])
 
+# Daily readings set aside, with the tests they failed.
+SUSPECT_READINGS = T.StructType([
+    T.StructField("station_id", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("disorder", T.BooleanType()),
+    T.StructField("frozen", T.BooleanType()),
+    T.StructField("deviation", T.DoubleType()),
+])
+
+# A station's warming as published after a load run.
+PUBLISHED_WARMING = T.StructType([
+    T.StructField("run_date", T.DateType()),
+    T.StructField("id", T.IntegerType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("delta_temp", T.DoubleType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("previous_delta_temp", T.DoubleType()),
+    T.StructField("change", T.DoubleType()),
+])
+
 
 def ddl(schema: T.StructType) -> str:
     """Column list of a schema in SQL DDL form, for CREATE TABLE."""
