@@ -64,11 +64,29 @@ def test_sketches_estimate_containment(spark):
     words = [f"w{k}" for k in range(4000)]
     rows = spark.createDataFrame([(" ".join(words), " ".join(words[:1000]), " ".join(reversed(words)))], "a string, b string, c string")
     a, b, c = (sketches.sketch(F.col(x)) for x in "abc")
-    row = rows.select(sketches.containment(a, b), sketches.containment(a, c), F.size(a),
-                      sketches.merge(a, b) == a, F.size(sketches.sketch(F.lit(None).cast("string")))).first()
+    row = rows.select(sketches.containment(a, b), sketches.containment(a, c), F.size(a["hashes"]),
+                      sketches.merge(a, b) == a, F.size(sketches.sketch(F.lit(None).cast("string"))["hashes"])).first()
     assert row[0] > 0.95 and row[1] == 0 and 400 < row[2] < 600 and row[3] and row[4] == 0
 
 
+def test_short_texts_are_found_in_a_long_one(spark):
+    rng = np.random.default_rng(11)
+    words = [f"w{k}" for k in range(4000)]
+    rows = []
+    for length in (1, 4, 5, 8, 12, 20, 100, 400, 900):
+        for start in rng.integers(0, 3000, 10):
+            # Made-up texts: the second of each pair has another word in its middle.
+            cut = words[start:start + length]
+            rows += [(" ".join(cut), " ".join(words)), (" ".join([*cut[:length // 2], "other", *cut[length // 2 + 1:]]), " ".join(words))]
+    short, long = F.col("short"), F.col("long")
+    pairs = spark.createDataFrame(rows, "short string, long string")
+    for row in pairs.select("*", sketches.containment(sketches.sketch(short), sketches.sketch(long, sketches.scale_for(short)))
+                            .alias("estimate")).collect():
+        own = shingles(row["short"], 5)
+        exact = len(own & shingles(row["long"], 5)) / len(own)
+        assert abs(row["estimate"] - exact) <= (0 if len(own) < 128 else 0.05)
+
+
 def test_personal_data_by_form_and_by_context(spark):
     # Made-up addresses and numbers; the last text's number fails its check digit but stands where card numbers do.
     cards = ["4111111111111111", "5500005555555559", "340000000000009", "6011000000000004", "30000000000004",
@@ -238,7 +256,20 @@ def test_mixing_judges_every_document(docs, no_docs, corpus):
 
 def test_a_new_shard_only_takes_rows(spark):
     keys = spark.range(4000)
-    trees = [sharding.even_tree(n) for n in (10, 11)]
+    tree = sharding.even_tree(10)
+    trees = [tree, sharding.with_new_region(tree, 10)]
     rows = keys.select(*(sharding.placement(F.col("id"), tree)["shard"] for tree in trees)).collect()
     assert all(new in (old, 10) for old, new in rows) and any(new == 10 for _, new in rows)
     assert all(300 < n < 500 for n in Counter(old for old, _ in rows).values())
+
+
+def test_weight_shifted_inside_a_rack_or_region_moves_rows_only_there(spark):
+    tree = {"north": {"a": {0: 1.0, 1: 1.0}, "b": {2: 2.0}}, "south": {"c": {3: 1.0, 4: 3.0}}}
+    in_rack = {**tree, "north": {"a": {0: 0.5, 1: 1.5}, "b": {2: 2.0}}}
+    in_region = {**tree, "north": {"a": {0: 1.0, 1: 2.0}, "b": {2: 1.0}}}
+    rows = spark.range(8000).select(*(sharding.placement(F.col("id"), t)["shard"] for t in (tree, in_rack, in_region))).collect()
+    assert {(old, new) for old, new, _ in rows if old != new} == {(0, 1)}
+    moved = {(old, new) for old, _, new in rows if old != new}
+    assert moved and all(old < 3 and new < 3 for old, new in moved)
+    assert all(abs(n / 1000 - weight) < 0.15 for n, weight in zip(
+        [n for _, n in sorted(Counter(old for old, *_ in rows).items())], (1, 1, 2, 1, 3)))

@@ -79,11 +79,12 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """Every document's shard and slot, and the shard it would have with one shard more."""
     text = F.coalesce(F.col("text"), F.lit(""))
+    tree = sharding.even_tree(shards)
     placed = documents(spark, data_dir).select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
-        sharding.placement(F.col("doc_id"), sharding.even_tree(shards))["shard"].alias("shard"),
-        sharding.placement(F.col("doc_id"), sharding.even_tree(shards + 1))["shard"].alias("grown_shard"))
+        sharding.placement(F.col("doc_id"), tree)["shard"].alias("shard"),
+        sharding.placement(F.col("doc_id"), sharding.with_new_region(tree, shards))["shard"].alias("grown_shard"))
     return with_slots(placed, "shard", [F.xxhash64("doc_id"), F.col("doc_id")]).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 

@@ -1,21 +1,22 @@
 """Sharding by a hierarchical weighted hash tree.
 
-Shards sit in racks and racks in regions. Every shard draws a hash-based
-number for a row, exponentially distributed with the shard's weight as rate.
-A rack's draw is the lowest of its shards' and a region's the lowest of its
-racks', and so each is again such a draw, for the weight of all that lies
-below. A row goes to the region with the lowest draw, there to the rack, and
-there to the shard with the lowest.
-
-In effect every row goes to the shard with the lowest draw of all. A change of
-weight changes the draws of that shard alone: rows leave a shard only for one
-that has grown, or because it has shrunk itself. They may come from or go to any
-region, also where weight only moves between two shards of the same one.
+Shards sit in racks and racks in regions. A row first draws its region, then a
+rack of that region, then a shard of that rack. In each draw every candidate
+gets a hash-based number, exponentially distributed with the weight of all that
+lies below it as rate, and the lowest wins.
+
+So a change of weights moves rows only where totals change: weight shifted
+between two shards of a rack moves rows inside that rack alone. A region that
+grows takes rows from the others, which then spread over all its shards; a shard
+that is to take rows only into itself comes in a region of its own
+(``with_new_region``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from math import fsum
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,25 +34,42 @@ def even_tree(shards: int, shards_per_rack: int = 4, racks_per_region: int = 2)
     return tree
 
 
-def _lowest(draws: list[Column]) -> Column:
-    return F.least(*draws) if len(draws) > 1 else draws[0]
+def with_new_region(tree: Tree, shard: int, weight: float = 1.0) -> Tree:
+    """The tree with one more shard, alone in a new region: rows move only into it."""
+    return {**tree, f"region-of-{shard}": {"rack-0": {shard: weight}}}
+
+
+def _total(below: Mapping | float) -> float:
+    return fsum(map(_total, below.values())) if isinstance(below, Mapping) else below
 
 
 def placement(key: Column, tree: Tree) -> Column:
-    """The region, rack and shard of a key, as a struct that also holds the winning draw.
+    """The region, rack and shard of a key, as a struct.
 
     Equal keys have equal places; null is a key like any other.
     """
+    text = F.coalesce(key.cast("string"), F.lit(""))
+
+    def drawn(children: Mapping, path: str, place: Callable[[Any], Column]) -> Column:
+        """The place below the child with the lowest draw; only that child's own draws are made."""
+        def draw(name: Any) -> Column:
+            bits = F.shiftrightunsigned(F.xxhash64(text, F.lit(f"{path}/{name}")), 11)
+            return -F.ln((bits + 0.5) / float(2**53)) / _total(children[name])
+
+        names = list(children)
+        lowest = F.array_min(F.array(*(F.struct(draw(name), F.lit(at)) for at, name in enumerate(names))))["col2"]
+
+        def chosen(at: Column) -> Column:
+            cases = F
+            for number, name in enumerate(names):
+                cases = cases.when(at == number, place(name))
+            return cases
 
-    def shard_draw(region: str, rack: str, shard: int, weight: float) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.coalesce(key.cast("string"), F.lit("")), F.lit(shard)), 11)
-        return F.struct((-F.ln((bits + 0.5) / float(2**53)) / weight).alias("draw"), F.lit(region).alias("region"),
-                        F.lit(rack).alias("rack"), F.lit(shard).alias("shard"))
+        return F.transform(F.array(lowest), chosen)[0]
 
-    return _lowest([
-        _lowest([_lowest([shard_draw(region, rack, *leaf) for leaf in shards.items()])
-                 for rack, shards in racks.items()])
-        for region, racks in tree.items()])
+    return drawn(tree, "", lambda region: drawn(tree[region], f"/{region}", lambda rack: drawn(
+        tree[region][rack], f"/{region}/{rack}", lambda shard: F.struct(
+            F.lit(region).alias("region"), F.lit(rack).alias("rack"), F.lit(shard).alias("shard")))))
 
 
 def write_shards(rows: DataFrame, shard: str, path: str) -> None:
