@@ -10,7 +10,9 @@ of its patterns; instances that end up trusted are reported as well.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograph.session import materialize
@@ -34,6 +36,9 @@ POSSIBLE = (rf"(?<![^\s\"'(])(?:\((?=[0-9]{{1,4}}\)[ .-]?[0-9]))?+(?=[^\s\"'(]*?
 CLOSING = ".,;:!?)]}>"
 #: Words of context, as many before as after, are looked for within so many characters.
 CONTEXT_CHARACTERS = 40
+#: Long lists and texts are worked on in blocks of so many elements or characters, which keeps the time in proportion
+#: to their length: appending to a list copies it, and a character is found by counting from the start.
+BLOCK = 256
 
 ROUNDS = 3
 #: A pattern needs so many different instances, and is trusted less the fewer it has.
@@ -43,21 +48,45 @@ TRUSTED = 0.6
 SPAN = "struct<kind: string, start: int, end: int, found: string>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _sums_before(numbers: Column, first: Column) -> Column:
+    """For each number, ``first`` and all numbers before it added up."""
+    return F.aggregate(
+        numbers, F.struct(first.alias("sum"), F.array().cast("array<int>").alias("sums")),
+        lambda state, n: F.struct((state["sum"] + n).alias("sum"), F.array_append(state["sums"], state["sum"]).alias("sums")),
+        lambda state: state["sums"])
+
+
+def running_starts(lengths: Column) -> Column:
+    """Where each of many adjoining parts starts, given their lengths."""
+    def in_blocks(numbers: Column) -> Column:
+        firsts = F.filter(F.sequence(F.lit(1), F.size(numbers) + 1, F.lit(BLOCK)), lambda at: at <= F.size(numbers))
+        return F.transform(firsts, lambda at: F.slice(numbers, at, F.lit(BLOCK)))
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: total + n))
+        return F.flatten(F.zip_with(blocks, _sums_before(totals, F.lit(0)), _sums_before))
+
+    return _let(_let(lengths, in_blocks), joined)
+
+
 def matches(text: Column, kind: str, form: str, needs: str) -> Column:
     """All matches of a form from left to right, as spans in code points with the text found."""
     gaps, found = F.split(text, form, -1), F.regexp_extract_all(text, F.lit(form), F.lit(0))
-    empty = F.array().cast(f"array<{SPAN}>")
-    spans = F.aggregate(
-        F.arrays_zip(gaps.alias("gap"), found.alias("found")),
-        F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda state, part: F.struct(
-            (state["at"] + F.length(part["gap"]) + F.coalesce(F.length(part["found"]), F.lit(0))).alias("at"),
-            F.when(part["found"].isNull(), state["spans"]).otherwise(F.array_append(state["spans"], F.struct(
-                F.lit(kind).alias("kind"), (state["at"] + F.length(part["gap"])).alias("start"),
-                (state["at"] + F.length(part["gap"]) + F.length(part["found"])).alias("end"),
-                part["found"].alias("found")).cast(SPAN))).alias("spans")),
-        lambda state: state["spans"])
-    return F.when(text.rlike(needs), spans).otherwise(empty)
+
+    def located(parts: Column) -> Column:
+        starts = running_starts(F.transform(parts, lambda part: F.length(part["gap"]) + F.length(part["found"])))
+        return F.zip_with(parts, starts, lambda part, start: F.struct(
+            F.lit(kind).alias("kind"), (start + F.length(part["gap"])).alias("start"),
+            (start + F.length(part["gap"]) + F.length(part["found"])).alias("end"), part["found"].alias("found")).cast(SPAN))
+
+    # There is one gap more than there are matches: the one after the last.
+    parts = F.filter(F.arrays_zip(gaps.alias("gap"), found.alias("found")), lambda part: part["found"].isNotNull())
+    return F.when(text.rlike(needs), _let(parts, located)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def possible_spans(text: Column) -> Column:
@@ -95,19 +124,29 @@ def base_spans(text: Column) -> Column:
     return F.filter(F.concat(*(matches(text, kind, *FORMS[kind]) for kind in KINDS)), is_valid)
 
 
-def _contexts(text: Column, span: Column) -> Column:
+def _cut(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters of a text from ``start`` to before ``end``, read from the blocks they lie in."""
+    first = F.floor(start / BLOCK).cast("int")
+    near = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+    return F.substring(near, start - first * BLOCK + 1, end - start)
+
+
+def _contexts(blocks: Column, span: Column) -> Column:
     """The patterns a span stands in: the two words before it, and the word on either side."""
     def plain(part: Column) -> Column:
         return F.regexp_replace(F.lower(part), "[0-9]+", "0")
 
-    start = F.greatest(span["start"] - CONTEXT_CHARACTERS, F.lit(0))
-    before = plain(F.substring(text, start + 1, span["start"] - start))
-    after = plain(F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARACTERS)))
-    two = F.regexp_extract(before, r"(\S+\s+\S+)\s*$", 1)
-    last, following = F.regexp_extract(before, r"(\S+)\s*$", 1), F.regexp_extract(after, r"^\s*(\S+)", 1)
-    return F.filter(F.array(F.when(two != "", F.concat(two, F.lit(" _"))),
-                            F.when((last != "") & (following != ""), F.concat_ws(" _ ", last, following))),
-                    lambda pattern: pattern.isNotNull())
+    def patterns(around: Column) -> Column:
+        before, after = around["before"], around["after"]
+        two = F.regexp_extract(before, r"(\S+\s+\S+)\s*$", 1)
+        last, following = F.regexp_extract(before, r"(\S+)\s*$", 1), F.regexp_extract(after, r"^\s*(\S+)", 1)
+        return F.filter(F.array(F.when(two != "", F.concat(two, F.lit(" _"))),
+                                F.when((last != "") & (following != ""), F.concat_ws(" _ ", last, following))),
+                        lambda pattern: pattern.isNotNull())
+
+    return _let(F.struct(
+        plain(_cut(blocks, F.greatest(span["start"] - CONTEXT_CHARACTERS, F.lit(0)), span["start"])).alias("before"),
+        plain(_cut(blocks, span["end"], span["end"] + CONTEXT_CHARACTERS)).alias("after")), patterns)
 
 
 def trusted_instances(occurrences: DataFrame) -> DataFrame:
@@ -130,23 +169,42 @@ def trusted_instances(occurrences: DataFrame) -> DataFrame:
     return trusted.where(F.col("trust") >= TRUSTED).groupBy("found").agg(F.max_by("kind", "trust").alias("kind"))
 
 
+def _apart_from_certain(spans: DataFrame) -> DataFrame:
+    """Drop the possible identifiers (kind null) that share characters with a certain one of the same ``row``."""
+    in_order = Window.partitionBy("row").orderBy("start", "end", "kind")
+    certain = F.col("kind").isNotNull()
+    before = F.max(F.when(certain, F.col("end"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # The next certain one is the first of those that follow, so the frame need not be searched to its end.
+    after = F.min(F.when(certain, F.col("start"))).over(
+        Window.partitionBy("row").orderBy(F.desc("start"), F.desc("end"), F.desc("kind")).rowsBetween(
+            Window.unboundedPreceding, -1))
+    return spans.withColumn("certain before", before).withColumn("certain after", after).where(
+        certain | ~(F.coalesce(F.col("certain before") > F.col("start"), F.lit(False))
+                    | F.coalesce(F.col("certain after") < F.col("end"), F.lit(False)))).drop("certain before", "certain after")
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Find personal data in documents (doc_id, text).
 
     Returns doc_id, base (spans of known form) and learnt (further spans, found by
-    their context and not within a base one): arrays of kind, start, end and found, in code points with the end exclusive. Null and empty texts have none. Rows that share a
-    doc_id share their learnt spans.
+    their context and apart from any base one): arrays of kind, start, end and found,
+    in code points with the end exclusive. Null and empty texts have none. Rows that
+    share a doc_id share their learnt spans.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     spans = docs.select("doc_id", text.alias("text"), base_spans(text).alias("base"),
                         possible_spans(text).alias("possible"))
-    apart = F.filter("possible", lambda p: ~F.exists("base", lambda b: (b.start < p.end) & (p.start < b.end)))
-    located = spans.select("doc_id", "text", "base", apart.alias("possible"))
-    with_context = materialize(located.select(
-        "doc_id", "base", F.transform(F.concat("base", "possible"), lambda s: F.struct(
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+    def with_patterns(blocks: Column) -> Column:
+        return F.transform(F.concat("base", "possible"), lambda s: F.struct(
             F.when(s.kind != "", s.kind).alias("kind"), s.start.alias("start"), s.end.alias("end"),
-            s.found.alias("found"), _contexts(F.col("text"), s).alias("patterns"))).alias("all")), "spans")
-    each = with_context.select("doc_id", F.explode("all").alias("s")).select("doc_id", "s.*")
+            s.found.alias("found"), _contexts(blocks, s).alias("patterns")))
+
+    with_context = materialize(spans.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "base", _let(blocks, with_patterns).alias("all")), "spans")
+    each = materialize(_apart_from_certain(
+        with_context.select("row", "doc_id", F.explode("all").alias("s")).select("row", "doc_id", "s.*")).drop("row"), "each-span")
     trusted = trusted_instances(each.select("kind", "found", F.explode("patterns").alias("pattern")))
     learnt = each.where("kind IS NULL").drop("kind").join(trusted, "found").groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("kind", "start", "end", "found"))).alias("learnt"))
