@@ -8,7 +8,7 @@ import random
 import unicodedata
 
 from builders import catalog_pages, station, ts
-from thermograph.operators import homogeneity, indices, neighbours, significance, spells, suggestions, suspects
+from thermograph.operators import gaps, homogeneity, indices, neighbours, significance, spells, suggestions, suspects, towns
 from thermograph.plans import analyses
 from thermograph.plans.store import TrendStore
 
@@ -162,3 +162,28 @@ def test_suspect_readings_fail_a_test_of_their_own(spark):
     got = {(row["station_id"], (row["date"] - start).days): tuple(row)[2:4] + (row["deviation"] is not None,) for row in found.collect()}
     assert got == {(1, 10): (False, False, True), (2, 10): (False, False, True), (3, 30): (True, False, False),
                    **{(3, k): (False, True, False) for k in range(5)}}
+
+
+def test_gaps_take_the_neighbours_value_and_the_usual_difference(spark):
+    # Made-up readings: station 1 is 2 degrees warmer than 2 in January and lacks two days; in July they never met.
+    january, july = dt.date(2001, 1, 1), dt.date(2001, 7, 1)
+    rows = [(1, dt.date(1960, 1, 1), 3.0), (2, dt.date(1960, 1, 1), 1.0), (1, january, 6.0), (2, january, 4.0),
+            (2, dt.date(2001, 1, 2), 10.0), (2, july, 20.0), (1, dt.date(1980, 1, 1), 0.0)]
+    measured = spark.createDataFrame(rows, "id int, date date, tl_mittel double")
+    stations = spark.createDataFrame([(1, 47.0, 13.0), (2, 47.1, 13.0)], "id int, latitude double, longitude double")
+    filled = gaps.filled_series(measured, stations)
+    assert [tuple(row) for row in filled.where("estimated").collect()] == [(1, dt.date(2001, 1, 2), 12.0, True)]
+    assert {tuple(row) for row in gaps.gap_filled_warming(filled, stations).collect()} == {
+        (1, 2, 1, 1, 3.0, 6.0), (2, 4, 0, 0, 10.33, 10.33)}
+
+
+def test_towns_join_their_stations_to_the_lead(spark):
+    # Made-up means: 1 leads with the latest year, 2 is a degree colder, 3 never met the lead, 4 is alone under its name.
+    yearly = spark.createDataFrame([(1, 2000, 10.0), (1, 2001, 11.0), (2, 1999, 7.0), (2, 2000, 9.0), (3, 1990, 5.0), (4, 1990, 5.0)],
+                                   "id int, year long, tl_mittel double")
+    entries = spark.createDataFrame([("1", "Mu\u0308hl"), ("2", "M\u00fchl"), ("2", "M\u00fchl"), ("3", "M\u00fchl"), ("4", "m\u00fchl"),
+                                     ("5", "Empty"), ("x", "No id"), ("1", None)], "id string, name string")
+    got = towns.joined_town_series(yearly, towns.town_stations(entries))
+    assert {tuple(row) for row in got.collect()} == {
+        ("M\u00fchl", 1999, 1, 8.0, True), ("M\u00fchl", 2000, 1, 10.0, False), ("M\u00fchl", 2001, 1, 11.0, False),
+        ("m\u00fchl", 1990, 4, 5.0, False)}

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from thermograph import schemas
 from thermograph.operators import (
-    history, homogeneity, indices, national, reports, significance, spells, suggestions, suspects,
+    gaps, history, homogeneity, indices, national, reports, significance, spells, suggestions, suspects, towns, trends,
 )
 from thermograph.plans import jobs, load
 from thermograph.plans.store import TrendStore
 from thermograph.session import fresh_dir, materialize
 from thermograph.sources import catalog, observations, tables
+from thermograph.streaming import ingest
 
 
 def merge_snapshots(store: TrendStore, pages: DataFrame) -> None:
@@ -106,3 +107,23 @@ def suspect_readings(spark: SparkSession, data_dir: str, root: str | None = None
     store.ensure_tables()
     store.replace_table("suspect_readings", found, schemas.SUSPECT_READINGS)
     return store.table("suspect_readings")
+
+
+def gap_filled_warming(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each station's warming with missing days estimated from its neighbours; the filled series stays in the store."""
+    everywhere = materialize(jobs.measurements(spark, data_dir).select(
+        F.col("id").cast("int"), "date", "tl_mittel"), "daily-means")
+    stations = materialize(jobs.clean_station_table(spark, data_dir).where(
+        "latitude IS NOT NULL AND longitude IS NOT NULL").join(everywhere.select("id").distinct(), "id", "left_semi"), "placed-stations")
+    measured = everywhere.join(stations.select("id"), "id", "left_semi")
+    store = TrendStore(spark, root or os.path.join(fresh_dir(spark, "store"), "filled"))
+    store.ensure_tables()
+    store.replace_table("filled_readings", gaps.filled_series(measured, stations), schemas.FILLED_READINGS)
+    return gaps.gap_filled_warming(store.table("filled_readings"), stations)
+
+
+def joined_town_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One yearly series per town, from all stations the latest catalogue lists under its name."""
+    yearly = materialize(trends.yearly_mean(ingest.streaming_measurement_ingest(spark, data_dir, restarts=0)), "yearly-means")
+    listed = towns.town_stations(jobs.latest_entries(spark, data_dir))
+    return towns.joined_town_series(yearly, materialize(listed, "town-stations"))

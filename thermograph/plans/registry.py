@@ -95,6 +95,8 @@ JOBS: dict[str, Job] = {
     "town_name_suggestions": analyses.town_name_suggestions,
     "climate_indices": analyses.climate_indices,
     "suspect_readings": analyses.suspect_readings,
+    "gap_filled_warming": analyses.gap_filled_warming,
+    "joined_town_series": analyses.joined_town_series,
     "published_warming_history": published.published_warming_history,
     "answer_audit": published.answer_audit,
     # streams

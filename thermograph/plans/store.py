@@ -35,7 +35,7 @@ ERRORS_TABLE = "load_errors"
 BASE_TABLES = {"stations": schemas.STATIONS, "measurements": schemas.MEASUREMENTS,
                ERRORS_TABLE: schemas.LOAD_ERRORS, "station_history": schemas.STATION_HISTORY}
 DERIVED_TABLES = {"station_yearly_stats": schemas.STATION_YEARLY_STATS, "station_summary": schemas.STATION_SUMMARY,
-                  "suspect_readings": schemas.SUSPECT_READINGS}
+                  "suspect_readings": schemas.SUSPECT_READINGS, "filled_readings": schemas.FILLED_READINGS}
 
 
 class KeyViolation(ValueError):

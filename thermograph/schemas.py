@@ -122,6 +122,14 @@ SUSPECT_READINGS = T.StructType([
     T.StructField("deviation", T.DoubleType()),
 ])
 
+# Daily means of the comparison periods, with missing days estimated from the neighbours.
+FILLED_READINGS = T.StructType([
+    T.StructField("id", T.IntegerType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("tl_mittel", T.DoubleType()),
+    T.StructField("estimated", T.BooleanType()),
+])
+
 # A station's warming as published after a load run.
 PUBLISHED_WARMING = T.StructType([
     T.StructField("run_date", T.DateType()),
