@@ -6,10 +6,12 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from compare import compare_rows
+from thermograph import schemas
 from thermograph.plans import jobs
 from thermograph.sources import observations, responses, tables
 from thermograph.sources.observations import current_readings
@@ -101,6 +103,19 @@ def test_a_table_stored_as_a_folder_is_streamed_whole(spark, data_root, scratch_
     assert daily.streaming_daily_upsert(spark, scratch_dir, restarts=0).count() == current_readings(table).count()
 
 
+@pytest.mark.parametrize("module, job, table", [
+    (daily, daily.streaming_daily_upsert, "observations"),
+])
+def test_a_backlog_of_many_files_is_taken_at_once(spark, data_root, scratch_dir, monkeypatch, module, job, table):
+    for name in schemas.LANDED:
+        landed = tables.read_landed(spark, os.path.join(data_root, "sf0.001"), name)
+        landed.repartition(4 if name == table else 1).write.parquet(tables.table_path(scratch_dir, name))
+    root = os.path.join(scratch_dir, "job")
+    monkeypatch.setattr(module, "fresh_dir", lambda spark, purpose: root)
+    assert job(spark, scratch_dir).count()
+    assert [name for name in os.listdir(os.path.join(root, "checkpoint", "commits")) if name.isdigit()] == ["0"]
+
+
 def test_a_batch_stopped_while_replacing_partitions_is_finished_from_its_staged_copy(spark, scratch_dir):
     schema = T.StructType([T.StructField("k", T.LongType())])
     path = os.path.join(scratch_dir, "table")

@@ -88,14 +88,17 @@ def streaming_daily_upsert(spark: SparkSession, data_dir: str, restarts: int = 2
     """Stream the observations into a current-readings table, stopping and restarting the query.
 
     Each run processes whatever the checkpoint has not seen yet and stops; the
-    later runs find nothing new, so the table must come out unchanged.
+    later runs find nothing new, so the table must come out unchanged. A run
+    takes all files that have landed as one micro-batch: old and new readings
+    mix in every file, so going file by file would rewrite the whole table
+    once for each of them.
     """
     root = fresh_dir(spark, "daily-upsert")
     table_path = os.path.join(root, "current_readings")
     checkpoint = os.path.join(root, "checkpoint")
     buckets = buckets_for(path_bytes(spark, tables.table_path(data_dir, "observations")))
     for _ in range(1 + restarts):
-        source = tables.stream_landed(spark, data_dir, "observations", max_files_per_trigger=1)
+        source = tables.stream_landed(spark, data_dir, "observations")
         query = start_daily_upsert(spark, source, table_path, checkpoint, buckets)
         query.awaitTermination()
     return read_current_readings(spark, table_path)
