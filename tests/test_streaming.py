@@ -105,6 +105,7 @@ def test_a_table_stored_as_a_folder_is_streamed_whole(spark, data_root, scratch_
 
 @pytest.mark.parametrize("module, job, table", [
     (daily, daily.streaming_daily_upsert, "observations"),
+    (detail, detail.streaming_station_detail, "town_requests"),
 ])
 def test_a_backlog_of_many_files_is_taken_at_once(spark, data_root, scratch_dir, monkeypatch, module, job, table):
     for name in schemas.LANDED:

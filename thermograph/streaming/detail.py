@@ -50,12 +50,16 @@ def start_answering(answers: DataFrame, output: str, checkpoint: str):
 
 
 def streaming_station_detail(spark: SparkSession, data_dir: str, restarts: int = 2) -> DataFrame:
-    """Stream town_requests through the answering query, stopping and restarting it."""
+    """Stream town_requests through the answering query, stopping and restarting it.
+
+    A run takes all files that have landed as one micro-batch, since every
+    micro-batch reads the details of all stations again.
+    """
     root = fresh_dir(spark, "detail-stream")
     names, details = materialize_answers(jobs.materialized_view(spark, data_dir), root)
     output = os.path.join(root, "answers")
     checkpoint = os.path.join(root, "checkpoint")
     for _ in range(1 + restarts):
-        requests = tables.stream_landed(spark, data_dir, "town_requests", max_files_per_trigger=1)
+        requests = tables.stream_landed(spark, data_dir, "town_requests")
         start_answering(answer_stream(requests, names, details), output, checkpoint).awaitTermination()
     return spark.read.parquet(output).select(*DETAIL_COLUMNS)
