@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from compare import compare_rows
 from thermograph import schemas
-from thermograph.plans import jobs
+from thermograph.plans import analyses, jobs
 from thermograph.sources import observations, responses, tables
 from thermograph.sources.observations import current_readings
 from thermograph.streaming import daily, detail, ingest, upsert
@@ -106,6 +106,7 @@ def test_a_table_stored_as_a_folder_is_streamed_whole(spark, data_root, scratch_
 @pytest.mark.parametrize("module, job, table", [
     (daily, daily.streaming_daily_upsert, "observations"),
     (detail, detail.streaming_station_detail, "town_requests"),
+    (ingest, analyses.joined_town_series, "api_responses"),
 ])
 def test_a_backlog_of_many_files_is_taken_at_once(spark, data_root, scratch_dir, monkeypatch, module, job, table):
     for name in schemas.LANDED:

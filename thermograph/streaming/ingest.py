@@ -80,10 +80,14 @@ def read_ingested(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_measurement_ingest(spark: SparkSession, data_dir: str, restarts: int = 2) -> DataFrame:
-    """Stream api_responses into the measurements table, stopping and restarting the query."""
+    """Stream api_responses into the measurements table, stopping and restarting the query.
+
+    A run takes all files that have landed as one micro-batch, since every
+    file has responses of stations in every partition of the table.
+    """
     root = fresh_dir(spark, "response-ingest")
     checkpoint = os.path.join(root, "checkpoint")
     for _ in range(1 + restarts):
-        query = start_ingest(spark, tables.stream_landed(spark, data_dir, "api_responses", 1), root, checkpoint)
+        query = start_ingest(spark, tables.stream_landed(spark, data_dir, "api_responses"), root, checkpoint)
         query.awaitTermination()
     return read_ingested(spark, root)
