@@ -107,6 +107,7 @@ def test_a_table_stored_as_a_folder_is_streamed_whole(spark, data_root, scratch_
     (daily, daily.streaming_daily_upsert, "observations"),
     (detail, detail.streaming_station_detail, "town_requests"),
     (ingest, analyses.joined_town_series, "api_responses"),
+    (ingest, ingest.streaming_measurement_ingest, "api_responses"),
 ])
 def test_a_backlog_of_many_files_is_taken_at_once(spark, data_root, scratch_dir, monkeypatch, module, job, table):
     for name in schemas.LANDED:
