@@ -67,6 +67,20 @@ def test_nearest_stations_equal_a_comparison_of_all_pairs(spark):
     assert neighbours.nearest_stations(stations.limit(0)).count() == 0
 
 
+def test_crowded_stations_are_compared_with_few_others(spark, monkeypatch):
+    rng = random.Random(5)
+    # A crowd within 10 km, and as many stations at one place.
+    places = [(47 + rng.random() / 10, 13 + rng.random() / 10) for _ in range(1500)] + [(47.5, 13.5)] * 1500
+    stations = spark.createDataFrame([(i, *p) for i, p in enumerate(places)], "id int, latitude double, longitude double")
+    searched, cells = [], neighbours._cells
+    monkeypatch.setattr(neighbours, "_cells", lambda width, spread=0: spread and searched.append(width) or cells(width, spread))
+    found = {tuple(row) for row in neighbours.nearest_stations(stations).collect()}
+    assert len(found) == 5 * len(places)
+    assert {j for i, j in found if i >= 1505} == set(range(1500, 1505))
+    # The first cells are less than 1 km wide, a hundredth of the crowd's area.
+    assert searched[0] < 1 / 6371
+
+
 def test_a_jump_is_found_and_removed(spark):
     jump = spark.createDataFrame(
         [(1, 1950 + k, 0.1 * (k % 2) + (2.0 if k >= 12 else 0.0)) for k in range(30)] + [(2, 1960, 1.0)]
