@@ -81,6 +81,18 @@ def test_crowded_stations_are_compared_with_few_others(spark, monkeypatch):
     assert searched[0] < 1 / 6371
 
 
+def test_values_are_sent_once_however_many_neighbours_need_them(spark, capsys):
+    near = spark.createDataFrame([(1, 2), (1, 3), (2, 1), (2, 3)], "id int, neighbour int")
+    values = spark.createDataFrame([(i, dt.date(2001, 1, i), 10.0 * i) for i in (1, 2, 3)] + [(3, dt.date(2001, 1, 1), 5.0)],
+                                   "id int, date date, value double")
+    beside = neighbours.values_beside(values, near)
+    assert {(row["id"], row["date"].day, row["slot"], row["value"]) for row in beside.collect()} == {
+        (1, 1, 0, 10.0), (1, 1, 2, 5.0), (2, 1, 1, 10.0), (2, 1, 2, 5.0), (2, 2, 0, 20.0), (1, 2, 1, 20.0), (1, 3, 2, 30.0), (2, 3, 2, 30.0)}
+    capsys.readouterr()
+    beside.groupBy("id", "date").count().explain()
+    assert "hashpartitioning(id#" not in capsys.readouterr().out.split("BroadcastExchange")[0]
+
+
 def test_a_jump_is_found_and_removed(spark):
     jump = spark.createDataFrame(
         [(1, 1950 + k, 0.1 * (k % 2) + (2.0 if k >= 12 else 0.0)) for k in range(30)] + [(2, 1960, 1.0)]

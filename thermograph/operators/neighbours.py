@@ -77,3 +77,18 @@ def nearest_stations(stations: DataFrame, count: int = 5) -> DataFrame:
             break
         width *= WIDER
     return reduce(DataFrame.unionByName, found)
+
+
+def values_beside(values: DataFrame, near: DataFrame) -> DataFrame:
+    """Each day's values at a station (slot 0) and its neighbours (from 1 on): (id, date, slot, value).
+
+    ``values`` has id, date and value, ``near`` the pairs (id, neighbour).
+    Each value is sent once, to where all values of its day are, and repeated
+    for the stations it is a neighbour of only there. So the result can be
+    grouped by station and date without moving it again.
+    """
+    slot = F.row_number().over(Window.partitionBy("id").orderBy("neighbour"))
+    slots = near.select("id", "neighbour", slot.alias("slot")).union(
+        near.select("id", F.col("id").alias("neighbour"), F.lit(0)).distinct())
+    return values.select(F.col("id").alias("neighbour"), "date", "value").repartition("date").join(
+        F.broadcast(slots), "neighbour").select("id", "date", "slot", "value")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograph.functions import nan_to_null
-from thermograph.operators.neighbours import nearest_stations
-from thermograph.session import materialize
+from thermograph.operators.neighbours import nearest_stations, values_beside
 
 NEIGHBOURS = 5
 #: So many days in a row with the same mean temperature are a frozen instrument.
@@ -26,16 +25,13 @@ def differences_to_neighbours(measured: DataFrame, stations: DataFrame, neighbou
     """
     placed = stations.where("latitude IS NOT NULL AND longitude IS NOT NULL").join(
         measured.select(F.col("station_id").alias("id")).distinct(), "id", "left_semi")
-    near = nearest_stations(placed, neighbours).select(F.col("id").cast("long").alias("station_id"), "neighbour")
+    near = nearest_stations(placed, neighbours)
     month = Window.partitionBy("station_id", F.month("date"))
-    anomalies = materialize(
-        measured.join(placed.select(F.col("id").cast("long").alias("station_id")), "station_id", "left_semi").select(
-            "station_id", "date", (F.col("tl_mittel") - F.median("tl_mittel").over(month)).alias("anomaly")),
-        "daily-anomalies")
-    around = anomalies.withColumnRenamed("station_id", "neighbour").join(near, "neighbour").groupBy(
-        "station_id", "date").agg(F.avg("anomaly").alias("around"))
-    return anomalies.join(around, ["station_id", "date"]).select(
-        "station_id", "date", (F.col("anomaly") - F.col("around")).alias("d"))
+    anomalies = measured.join(placed.select(F.col("id").cast("long").alias("station_id")), "station_id", "left_semi").select(
+        F.col("station_id").alias("id"), "date", (F.col("tl_mittel") - F.median("tl_mittel").over(month)).alias("value"))
+    own, around = F.max(F.when(F.col("slot") == 0, F.col("value"))), F.avg(F.when(F.col("slot") > 0, F.col("value")))
+    return values_beside(anomalies, near).groupBy("id", "date").agg((own - around).alias("d")).where("d IS NOT NULL").select(
+        F.col("id").cast("long").alias("station_id"), "date", "d")
 
 
 def suspect_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -46,12 +42,13 @@ def suspect_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
     difference to the neighbours where it is suspect, else null. Missing
     values pass every test, and a missing day ends a run of equal values.
     """
-    days = readings.select("station_id", "date", *(nan_to_null(m).alias(m) for m in ("tlmax", "tlmin", "tl_mittel")))
     disorder = F.coalesce(F.expr("tlmin > tl_mittel OR tlmin > tlmax OR tl_mittel > tlmax"), F.lit(False))
+    days = readings.select("station_id", "date", *(nan_to_null(m).alias(m) for m in ("tlmax", "tlmin", "tl_mittel"))).select(
+        "station_id", "date", "tl_mittel", disorder.alias("disorder"))
     place = F.row_number().over(Window.partitionBy("station_id", "tl_mittel").orderBy("date"))
     run_days = F.count("tl_mittel").over(Window.partitionBy("station_id", "tl_mittel", "run"))
     by_itself = days.withColumn("run", F.date_sub("date", place)).select(
-        "station_id", "date", disorder.alias("disorder"), (run_days >= FROZEN_DAYS).alias("frozen")).where("disorder OR frozen")
+        "station_id", "date", "disorder", (run_days >= FROZEN_DAYS).alias("frozen")).where("disorder OR frozen")
 
     size = F.abs("d")
     usual = F.median(size).over(Window.partitionBy("station_id", F.month("date")))
