@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermograph.operators import trends
-from thermograph.operators.neighbours import nearest_stations
-from thermograph.session import materialize
+from thermograph.operators.neighbours import nearest_stations, values_beside
 
 NEIGHBOURS = 5
 
@@ -23,11 +22,14 @@ def filled_series(measured: DataFrame, stations: DataFrame, neighbours: int = NE
     """
     in_periods = trends.in_baseline() | trends.in_recent()
     near = nearest_stations(stations, neighbours)
-    around = measured.select(F.col("id").alias("neighbour"), "date", F.col("tl_mittel").alias("value")).join(near, "neighbour")
-    beside = materialize(around.join(measured, ["id", "date"], "left").withColumn("month", F.month("date")), "neighbour-days")
-    offsets = beside.where("tl_mittel IS NOT NULL").groupBy("id", "neighbour", "month").agg(
+    in_slot = [F.max(F.when(F.col("slot") == slot, F.col("value"))) for slot in range(neighbours + 1)]
+    beside = values_beside(measured.select("id", "date", F.col("tl_mittel").alias("value")), near).groupBy("id", "date").agg(
+        in_slot[0].alias("tl_mittel"), F.array(*in_slot[1:]).alias("around")).select(
+        "id", "date", F.month("date").alias("month"), "tl_mittel", F.posexplode("around").alias("slot", "value")).where(
+        "value IS NOT NULL")
+    offsets = beside.where("tl_mittel IS NOT NULL").groupBy("id", "slot", "month").agg(
         F.avg(F.col("tl_mittel") - F.col("value")).alias("offset"))
-    estimates = beside.where(F.col("tl_mittel").isNull() & in_periods).join(offsets, ["id", "neighbour", "month"]).groupBy(
+    estimates = beside.where(F.col("tl_mittel").isNull() & in_periods).join(offsets, ["id", "slot", "month"]).groupBy(
         "id", "date").agg(F.avg(F.col("value") + F.col("offset")).alias("tl_mittel"))
     return measured.where(in_periods).select("id", "date", "tl_mittel", F.lit(False).alias("estimated")).union(
         estimates.withColumn("estimated", F.lit(True)))
