@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from thermograph.llm import (
     components, language, line_duplicates, mixing, near_duplicates, packing, personal_data, quality, sharding, sketches,
 )
+from thermograph.session import path_bytes, shared_dir
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -181,6 +183,18 @@ def test_lines_within_one_edit_of_an_earlier_one_go(spark, no_docs):
     assert line_duplicates.without_duplicate_lines(no_docs).count() == 0
 
 
+def test_lines_are_numbered_without_moving_their_texts(spark):
+    # Made-up lines that begin alike, two of them within one edit.
+    rng = random.Random(3)
+    texts = ["one two three four five " + " ".join(f"{rng.getrandbits(64):x}" for _ in range(500)) for _ in range(40)]
+    docs = spark.createDataFrame([*enumerate([*texts, texts[7] + " more"])], "doc_id long, text string")
+    shared_dir(spark)
+    numbered = spark.sparkContext.getCheckpointDir()
+    before = path_bytes(spark, numbered)
+    assert [tuple(row) for row in line_duplicates.duplicate_lines(docs).collect()] == [(40, 0)]
+    assert path_bytes(spark, numbered) - before < sum(map(len, texts)) / 10
+
+
 def test_lines_are_measured_by_their_words_or_else_their_length(spark):
     # Made-up lines.
     stay = ["    }", "    ", "\t\t\t\treturn x", "  if a:", "-" * 60, "第一章", "</div>"]
