@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
+import time
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -32,6 +35,25 @@ def test_full_blocks_are_handed_on_as_sorted_runs():
     assert (runs[0]["source"], runs[0]["n"], runs[0]["docs"]) == (["a", "b", "a", "b"], [2, 1, 1, 1], [1, 1, 1, 1])
 
 
+def test_indexing_takes_little_longer_than_finding_the_terms():
+    rng = random.Random(5)
+    # Made-up words, most of them rare.
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(300)) for _ in range(500)]
+    batches = pa.table({"lang": ["en"] * 500, "source": ["a", "b"] * 250, "text": texts}).to_batches()
+
+    def seconds(work) -> float:
+        times = []
+        for _ in range(5):
+            start = time.process_time()
+            work()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    found = seconds(lambda: Counter(term for text in texts for term in re.findall("[a-z]+", text.lower())))
+    indexed = seconds(lambda: list(divergence.index_blocks(iter(batches))))
+    assert indexed < 5 * found
+
+
 def _labelled(rng, count):
     # Made-up words; toxic texts use one word list, or words that begin alike.
     rows = []

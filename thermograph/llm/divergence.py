@@ -13,11 +13,13 @@ to it, summed from the words that do occur.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ LEAST_DOCUMENTS = 3
 UNIT = 1_000_000_000
 MOST_TERMS_LISTED = 200
 
-#: Runs of ASCII letters and of all characters beyond ASCII, in UTF-8.
-_TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
+#: Terms are runs of ASCII letters and of all characters beyond ASCII, in UTF-8: every other byte becomes a space.
+_TERM_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256)).lower()
 POSTINGS = "lang string, source string, term string, n bigint, docs bigint"
 
 Postings = dict[tuple[str, str], tuple[Counter, Counter]]
@@ -40,12 +42,15 @@ Postings = dict[tuple[str, str], tuple[Counter, Counter]]
 
 def _run(block: Postings) -> pa.RecordBatch:
     """A block's postings in the order of their terms."""
-    rows = sorted((term, lang, source, n, docs[term]) for (lang, source), (counts, docs) in block.items()
-                  for term, n in counts.items())
-    terms, langs, sources, counts, documents = zip(*rows)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(langs, pa.string()), pa.array(sources, pa.string()), pa.array(terms, pa.binary()).cast(pa.string()),
-         pa.array(counts, pa.int64()), pa.array(documents, pa.int64())], names=["lang", "source", "term", "n", "docs"])
+    groups = sorted(block)
+    sizes = [len(block[group][0]) for group in groups]
+    of_term = pa.array(np.repeat(np.arange(len(groups)), sizes))
+    terms = pa.array(chain.from_iterable(block[group][0] for group in groups), pa.binary(), size=sum(sizes))
+    counts, documents = (np.fromiter(chain.from_iterable(block[group][part].values() for group in groups), np.int64, sum(sizes))
+                         for part in (0, 1))
+    langs, sources = (pa.array([group[part] for group in groups], pa.string()).take(of_term) for part in (0, 1))
+    return pa.RecordBatch.from_arrays([langs, sources, terms.cast(pa.string()), pa.array(counts), pa.array(documents)],
+                                      names=["lang", "source", "term", "n", "docs"]).take(pc.sort_indices(terms))
 
 
 def index_blocks(batches: Iterator[pa.RecordBatch], block_terms: int = BLOCK_TERMS) -> Iterator[pa.RecordBatch]:
@@ -55,11 +60,12 @@ def index_blocks(batches: Iterator[pa.RecordBatch], block_terms: int = BLOCK_TER
     for batch in batches:
         langs, sources, texts = batch.columns
         for lang, source, text in zip(langs.to_pylist(), sources.to_pylist(), texts.cast(pa.large_binary())):
-            terms = _TERM.findall(text.as_py().lower())
+            terms = text.as_py().translate(_TERM_BYTES).split()
             counts, docs = block[lang, source]
             before = len(counts)
             counts.update(terms)
-            docs.update(set(terms))
+            # Both counters get new terms in the order in which the text has them, so their values stay side by side.
+            docs.update(iter(dict.fromkeys(terms)))
             held += len(counts) - before
             if held >= block_terms:
                 yield _run(block)
