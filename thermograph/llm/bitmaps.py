@@ -22,7 +22,7 @@ def split_by_likely_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap bits"))
     bit = F.bitmap_bit_position(place)
     byte = F.conv(F.hex(F.substring("bitmap bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.get(F.array(*(byte.bitwiseAND(1 << k) for k in range(8))), (bit % 8).cast("int")) != 0
+    is_set = F.bit_get(byte, (bit % 8).cast("int")) != 0
     likely = F.coalesce(is_set & F.col(key).isNotNull(), F.lit(False))
     tested = rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(place) == F.col("bitmap part"), "left")
     columns = [F.col(f"`{name}`") for name in rows.columns]

@@ -111,11 +111,9 @@ def _variants(lines: DataFrame) -> DataFrame:
     sums over a line give those before and after each word, so the work grows
     with the length of the line and not with its square.
     """
-    # Whole lines are smaller to shuffle than their words one by one. Rows that share a doc_id share numbers.
-    line_key = ["number", "content_hash"]
-    words = lines.withColumn("content_hash", F.xxhash64("words")).dropDuplicates(line_key).select(
-        *line_key, F.posexplode("words").alias("at", "word"))
-    line = Window.partitionBy(*line_key)
+    # Whole lines are smaller to shuffle than their words one by one.
+    words = lines.repartition("number").select("number", F.posexplode("words").alias("at", "word"))
+    line = Window.partitionBy("number")
     before = line.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     summed = words.select(
         "number", "at",
@@ -126,7 +124,7 @@ def _variants(lines: DataFrame) -> DataFrame:
     without = summed.select(
         "number", F.col("at").alias("left_out"),
         F.coalesce("before", F.lit(0)).bitwiseXOR(F.col("all")).bitwiseXOR(F.col("until")).alias("key"))
-    whole = words.groupBy(*line_key).agg(F.bit_xor(F.xxhash64("word", "at")).alias("key"))
+    whole = words.groupBy("number").agg(F.bit_xor(F.xxhash64("word", "at")).alias("key"))
     return without.unionByName(whole.select("number", F.lit(None).cast("int").alias("left_out"), "key"))
 
 
@@ -147,6 +145,7 @@ def _edited(lines: DataFrame) -> DataFrame:
     # A word more or less: one line equals the other without a word.
     whole = keys.where("left_out IS NULL").select("number", "key")
     shortened, _ = split_by_likely_keys(replaced, whole, "key")
+    shortened = materialize(shortened, "shortened-lines")
     longer = whole.join(shortened.groupBy("key").agg(earliest), "key").select("number", "earlier")
     shorter = shortened.join(whole.groupBy("key").agg(earliest), "key").select("number", "earlier")
     found = materialize(by_position.union(longer).union(shorter).where("earlier < number").distinct(), "line-pairs")
@@ -186,14 +185,14 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
         F.min(_place()).alias("place"), F.first("opening").alias("opening"), F.first("ending").alias("ending"),
         F.count("*").alias("n")), "distinct-lines")
 
-    partnered = materialize(with_row_index(
-        _sharing(first.where("opening IS NOT NULL"), "place", F.array("opening", "ending")), [F.col("place")], "number"),
-        "lines-with-partners")
-    # Few lines have a partner, so the texts of the others are left where they are.
-    candidates = materialize(_with_keys(lines.select("place", "content"), partnered, "place").select(
-        "number", "place", F.split("content", " ").alias("words")), "partnered-lines")
-    halves = materialize(_sharing(candidates, "number", _halves(F.col("words"))), "lines-sharing-halves")
-    close = materialize(_with_keys(candidates, halves, "number"), "line-candidates")
+    partnered = materialize(
+        _sharing(first.where("opening IS NOT NULL"), "place", F.array("opening", "ending")), "lines-with-partners")
+    # Few lines have a partner, so the texts of the others are left out. The odd one that slips in goes below.
+    long_enough = lines.where(_has_words(F.col("content"), LEAST_WORDS_EDITED)).select("place", "content")
+    likely, _ = split_by_likely_keys(long_enough, partnered, "place")
+    candidates = materialize(likely.select("place", F.split("content", " ").alias("words")), "partnered-lines")
+    near = materialize(_sharing(candidates, "place", _halves(F.col("words"))).join(partnered, "place"), "lines-sharing-halves")
+    close = materialize(with_row_index(_with_keys(candidates, near, "place"), [F.col("place")], "number"), "line-candidates")
     gone = close.select("number", "place").join(_edited(close), "number").select("place", F.lit(True).alias("edited"))
 
     # Of equal lines the earliest stays, or none if that one is an edit of an earlier line.
