@@ -195,6 +195,37 @@ def test_lines_are_numbered_without_moving_their_texts(spark):
     assert path_bytes(spark, numbered) - before < sum(map(len, texts)) / 10
 
 
+@pytest.fixture()
+def repeated_lines(spark, scratch_dir):
+    """Made-up documents in one file, by falling doc_id; each repeats one or two lines of the first."""
+    rng = random.Random(5)
+    lines = [" ".join(f"{rng.getrandbits(40):x}" for _ in range(12)) for _ in range(20)]
+    rows = [(k, f"text {k}\n{lines[k % 20]}\nmore {k}\n{lines[k % 7]}") for k in range(400, 0, -1)]
+    spark.createDataFrame([*rows, (0, "\n".join(lines))], "doc_id long, text string").coalesce(1).write.parquet(scratch_dir)
+    return spark.read.parquet(scratch_dir)
+
+
+def test_documents_lose_lines_without_being_shuffled(spark, repeated_lines):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = [(row["doc_id"], row["text"]) for row in line_duplicates.without_duplicate_lines(repeated_lines).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert dict(got) == {0: repeated_lines.where("doc_id = 0").first()["text"], **{k: f"text {k}\nmore {k}" for k in range(1, 401)}}
+    # Documents that are not shuffled come in the order of their file.
+    assert sum(one[0] == other[0] + 1 for one, other in zip(got, got[1:])) > 300
+
+
+@pytest.mark.parametrize("bound", [{"MOST_MARKS": 0}, {"GROUP_MARKS": 1}, {"GROUP_MARKS": 1 << 20}])
+def test_lines_go_whether_or_not_they_are_marked(repeated_lines, monkeypatch, bound):
+    for name, value in bound.items():
+        monkeypatch.setattr(line_duplicates, name, value)
+    got = {row["doc_id"]: (row["text"], row["n_lines_removed"])
+           for row in line_duplicates.without_duplicate_lines(repeated_lines).where("doc_id > 0").collect()}
+    assert got == {k: (f"text {k}\nmore {k}", 2) for k in range(1, 401)}
+
+
 def test_lines_are_measured_by_their_words_or_else_their_length(spark):
     # Made-up lines.
     stay = ["    }", "    ", "\t\t\t\treturn x", "  if a:", "-" * 60, "第一章", "</div>"]
